@@ -50,3 +50,37 @@ def exact_gap_backfill(spark: SparkSession, folder: str, threshold_seconds: floa
     return gaps.gap_overlaps(gaps.long_gaps(_t(spark, folder, "silver_prices"), threshold_seconds), windows).select(
         "asset", "gap_start", "gap_end", "request_id", "overlap_seconds"
     )
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+SILVER_ROW_COUNT_SQL = """
+SELECT asset, count(*) AS rows FROM silver_prices GROUP BY asset
+UNION ALL
+SELECT NULL, count(*) FROM silver_prices
+"""
+
+LONG_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT asset, price_timestamp FROM silver_prices WHERE price_timestamp IS NOT NULL),
+p AS (
+  SELECT asset, price_timestamp AS gap_start,
+         lead(price_timestamp) OVER (PARTITION BY asset ORDER BY price_timestamp) AS gap_end
+  FROM d
+)
+SELECT asset, gap_start, gap_end,
+       (epoch_us(gap_end) - epoch_us(gap_start)) / 1000000.0 AS diff_seconds,
+       ((2 * (epoch_us(gap_end) - epoch_us(gap_start)) + 36000000) // 72000000) / 100.0 AS hours
+FROM p WHERE gap_end IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 14400000000
+"""
+
+CONSECUTIVE_GAPS_SQL = """
+WITH r AS (
+  SELECT asset, price_timestamp FROM silver_prices
+  WHERE price_timestamp >= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 7 DAY
+), p AS (
+  SELECT asset, price_timestamp, lead(price_timestamp) OVER (PARTITION BY asset ORDER BY price_timestamp) AS next_timestamp
+  FROM r
+)
+SELECT asset, price_timestamp, next_timestamp,
+       (epoch_us(next_timestamp) - epoch_us(price_timestamp)) / 1000000.0 AS diff_seconds
+FROM p WHERE next_timestamp IS NOT NULL
+"""

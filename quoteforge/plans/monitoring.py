@@ -63,3 +63,69 @@ def run_durations(spark: SparkSession, folder: str) -> DataFrame:
 def job_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and UTC day: runs by outcome and records processed and rejected."""
     return monitoring.job_daily_summary(_t(spark, folder, "pipeline_logs"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+RECENT_RUNS_SQL = """
+SELECT id, job_name, started_at, finished_at, status, records_processed, records_failed_quality, error_message
+FROM pipeline_logs ORDER BY started_at DESC, id DESC LIMIT 50
+"""
+
+RUN_KPIS_SQL = """
+WITH r AS (SELECT * FROM pipeline_logs ORDER BY started_at DESC, id DESC LIMIT 50)
+SELECT count(*) AS total_runs,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS success_runs,
+       CAST(count(*) FILTER (WHERE status = 'FAILURE') AS BIGINT) AS failed_runs
+FROM r
+"""
+
+STATUS_LABEL_SQL = """
+SELECT id, status,
+       CASE WHEN status = 'SUCCESS' THEN 'Success' WHEN status = 'FAILURE' THEN 'Failure' ELSE 'Running' END AS label
+FROM pipeline_logs
+"""
+
+RECENT_QUARANTINE_SQL = """
+SELECT id, collected_at, error_message, rejected_payload AS payload
+FROM quarantine ORDER BY collected_at DESC, id DESC LIMIT 50
+"""
+
+QUARANTINE_KPI_SQL = "SELECT CAST(least(count(*), 50) AS BIGINT) AS quarantined FROM quarantine"
+
+QUARANTINE_BY_ERROR_SQL = """
+SELECT make_timestamptz((epoch_us(collected_at) // 86400000000) * 86400000000) AS day,
+       lower(trim(regexp_replace(error_message, '\\s+', ' ', 'g'))) AS message,
+       count(*) AS n
+FROM quarantine GROUP BY ALL
+"""
+
+STALE_RUNS_SQL = """
+SELECT id, job_name, started_at, status,
+       (epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(started_at)) / 1000000.0 AS age_seconds
+FROM pipeline_logs
+WHERE finished_at IS NULL AND (status IS NULL OR status = 'RUNNING')
+  AND started_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00' - INTERVAL 3600 SECOND
+"""
+
+RUN_DURATIONS_SQL = """
+WITH d AS (
+  SELECT job_name, CASE WHEN finished_at IS NOT NULL THEN (epoch_us(finished_at) - epoch_us(started_at)) / 1000000.0 END AS d
+  FROM pipeline_logs
+)
+SELECT job_name, count(*) AS runs, count(d) AS finished,
+       CAST(count(*) FILTER (WHERE d < 0) AS BIGINT) AS skewed,
+       avg(d) FILTER (WHERE d >= 0) AS avg_seconds,
+       max(d) FILTER (WHERE d >= 0) AS max_seconds
+FROM d GROUP BY job_name
+"""
+
+JOB_DAILY_SUMMARY_SQL = """
+SELECT job_name, make_timestamptz((epoch_us(started_at) // 86400000000) * 86400000000) AS day,
+       count(*) AS runs,
+       CAST(count(*) FILTER (WHERE status = 'SUCCESS') AS BIGINT) AS success,
+       CAST(count(*) FILTER (WHERE status = 'FAILURE') AS BIGINT) AS failure,
+       CAST(count(*) FILTER (WHERE status IS NULL OR status NOT IN ('SUCCESS', 'FAILURE')) AS BIGINT) AS other,
+       CAST(coalesce(sum(records_processed), 0) AS BIGINT) AS records_processed,
+       CAST(coalesce(sum(records_failed_quality), 0) AS BIGINT) AS records_failed_quality
+FROM pipeline_logs GROUP BY ALL
+"""

@@ -55,3 +55,51 @@ def resolution_by_age(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_
 def rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
     """Stored coarse buckets that disagree with the stored 2-hour rows inside them."""
     return checks.rollup_consistency(_stored_rollups(spark, folder))
+
+
+# Reference SQL (DuckDB, tables as views under their names).  Averages use
+# exact integer arithmetic in units of 1e-12 so rounding is half away from zero
+# on the exact value, as in the Spark plan.
+_ROLLUP_SQL = """
+WITH b AS (
+  SELECT asset,
+         make_timestamptz((epoch_us(price_timestamp) // {us}) * {us}) AS interval_timestamp,
+         btc_usd,
+         CAST(btc_usd * 1000000000000 AS HUGEINT) AS u,
+         CAST(btc_brl * 1000000000000 AS HUGEINT) AS b,
+         CAST(usd_brl * 10000 AS HUGEINT) AS r
+  FROM silver_prices
+), s AS (
+  SELECT asset, interval_timestamp,
+         sum(u) AS su, count(u) AS nu, max(btc_usd) AS mx, min(btc_usd) AS mn,
+         sum(b) AS sb, count(b) AS nb, sum(r) AS sr, count(r) AS nr, count(*) AS n
+  FROM b GROUP BY asset, interval_timestamp
+)
+SELECT asset, interval_timestamp,
+  CASE WHEN nu > 0 THEN CAST(CAST(sign(su) * ((2 * abs(su) + nu * 10000000000) // (2 * nu * 10000000000)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_btc_usd,
+  CAST(round(mx, 2) AS DECIMAL(15,2)) AS max_btc_usd,
+  CAST(round(mn, 2) AS DECIMAL(15,2)) AS min_btc_usd,
+  CASE WHEN nb > 0 THEN CAST(CAST(sign(sb) * ((2 * abs(sb) + nb * 10000000000) // (2 * nb * 10000000000)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(15,2)) END AS avg_btc_brl,
+  CASE WHEN nr > 0 THEN CAST(CAST(sign(sr) * ((2 * abs(sr) + nr) // (2 * nr)) AS DECIMAL(30,0)) * 0.0001 AS DECIMAL(30,4)) END AS avg_usd_brl,
+  CAST(n AS BIGINT) AS records_count
+FROM s
+"""
+ROLLUP_2H_SQL = _ROLLUP_SQL.format(us=7_200_000_000)
+ROLLUP_4H_SQL = _ROLLUP_SQL.format(us=14_400_000_000)
+ROLLUP_DAILY_SQL = _ROLLUP_SQL.format(us=86_400_000_000)
+
+RECENT_ROLLUPS_SQL = """
+SELECT interval_timestamp, avg_btc_usd, max_btc_usd, min_btc_usd, avg_btc_brl, avg_usd_brl, records_count
+FROM prices_aggregated_2h WHERE asset = 'orecoin'
+ORDER BY interval_timestamp DESC LIMIT 500
+"""
+
+RESOLUTION_BY_AGE_SQL = """
+WITH c AS (SELECT TIMESTAMPTZ '2026-04-01 00:00:00+00' AS d)
+SELECT '2h' AS granularity, r.* FROM prices_aggregated_2h r, c WHERE interval_timestamp >= d - INTERVAL 7 DAY
+UNION ALL
+SELECT '4h', r.* FROM prices_aggregated_4h r, c
+  WHERE interval_timestamp >= d - INTERVAL 30 DAY AND interval_timestamp < d - INTERVAL 7 DAY
+UNION ALL
+SELECT 'daily', r.* FROM prices_aggregated_daily r, c WHERE interval_timestamp < d - INTERVAL 30 DAY
+"""

@@ -63,3 +63,19 @@ def approx_assets_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def approx_daily_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per asset and UTC day, approximate median and 95th-percentile USD price."""
     return audit.approx_daily_price_quantiles(_t(spark, folder, "silver_prices"))
+
+
+# Reference SQL (DuckDB, tables as views under their names).
+COVERAGE_PER_DAY_SQL = """
+SELECT asset, make_timestamptz((epoch_us(collected_at) // 86400000000) * 86400000000) AS day,
+       count(*) AS quotes,
+       CAST(count(DISTINCT epoch_us(collected_at) // 300000000) AS INTEGER) AS slots,
+       count(DISTINCT epoch_us(collected_at) // 300000000) / 288.0 AS coverage
+FROM raw_realtime GROUP BY ALL
+"""
+
+ASSET_FRESHNESS_SQL = """
+SELECT asset, max(collected_at) AS last_collected_at,
+       (epoch_us(TIMESTAMPTZ '2026-04-01 00:00:00+00') - epoch_us(max(collected_at))) / 1000000.0 AS age_seconds
+FROM raw_realtime WHERE collected_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00' GROUP BY asset
+"""

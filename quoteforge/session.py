@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,8 +40,13 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to shared storage "
-            "(or call SparkContext.setCheckpointDir) before running jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to shared storage "
+                "(or call SparkContext.setCheckpointDir) before running jobs"
+            )
+        # A single-machine session without a checkpoint folder gets its own.
+        base = tempfile.mkdtemp(prefix="quoteforge-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = checkpoint_dir(spark) or base
     return f"{base.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"

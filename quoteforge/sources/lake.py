@@ -31,6 +31,11 @@ EVENT_DATE = "event_date"
 BATCH = "batch"
 
 
+def batch_label(batch: str) -> str:
+    """Partition value of a batch; prefixed so partition discovery keeps it a string."""
+    return f"b-{batch}"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
@@ -101,11 +106,45 @@ class Lake:
             return self.spark.createDataFrame([], TABLES[name])
         return df
 
+    def table_before(self, name: str, batch: str) -> DataFrame:
+        """An append-only table without the rows of batch ``batch`` (nor its sub-batches).
+
+        A job judging what is new compares against this, so a replayed batch
+        sees the same stored rows as its first attempt and rewrites the same output.
+        """
+        columns = [f.name for f in TABLES[name].fields]
+        base = self._try_read(self.base_path(name), TABLES.get(name))
+        written = self._try_read(self.path(name))
+        parts = []
+        if base is not None:
+            parts.append(base.select(*columns))
+        if written is not None:
+            label = batch_label(batch)
+            keep = ~(F.col(BATCH) == F.lit(label)) & ~F.col(BATCH).startswith(f"{label}-")
+            parts.append(written.filter(keep).select(*columns))
+        if not parts:
+            return self.spark.createDataFrame([], TABLES[name])
+        out = parts[0]
+        for df in parts[1:]:
+            out = out.unionByName(df)
+        return out
+
+    def read_batch(self, name: str, batch: str) -> DataFrame | None:
+        """The rows one batch appended to a table (None when it wrote nothing)."""
+        written = self._try_read(self.path(name))
+        if written is None:
+            return None
+        columns = [f.name for f in TABLES[name].fields] if name in TABLES else [c for c in written.columns if c != BATCH]
+        return written.filter(F.col(BATCH) == F.lit(batch_label(batch))).select(*columns)
+
+    def exists(self, name: str) -> bool:
+        return self._try_read(self.path(name)) is not None
+
     # writes ----------------------------------------------------------------
     def append(self, name: str, df: DataFrame, batch: str) -> None:
         """Append rows as batch ``batch``; writing the same batch again replaces it."""
         (
-            df.withColumn(BATCH, F.lit(str(batch)))
+            df.withColumn(BATCH, F.lit(batch_label(batch)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH)
