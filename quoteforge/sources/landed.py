@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from quoteforge.schemas import HISTORY_ENDPOINT, LANDED, LANDED_COLUMNS, SPOT_ENDPOINT
 
 CORRUPT = "_corrupt_record"
+# Timestamp text in landed JSON: ISO-8601 with microseconds and offset, so no precision is lost.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 LANDED_WITH_CORRUPT = T.StructType(LANDED.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
@@ -29,6 +31,7 @@ def read_landed(spark: SparkSession, path: str | list[str], fmt: str = "json") -
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
             .option("timeZone", "UTC")
+            .option("timestampFormat", TIMESTAMP_FORMAT)
             .json(path)
         )
     if fmt == "parquet":
@@ -62,4 +65,4 @@ def write_landed(df: DataFrame, path: str, files: int | None = None) -> None:
     out = df.select(*LANDED_COLUMNS)
     if files:
         out = out.repartition(files)
-    out.write.mode("append").option("timeZone", "UTC").json(path)
+    out.write.mode("append").option("timeZone", "UTC").option("timestampFormat", TIMESTAMP_FORMAT).json(path)

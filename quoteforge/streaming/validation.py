@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quoteforge.operators.validation import validate_realtime
 from quoteforge.session import configure
-from quoteforge.sources.landed import LANDED_WITH_CORRUPT, scan_realtime
+from quoteforge.sources.landed import LANDED_WITH_CORRUPT, TIMESTAMP_FORMAT, scan_realtime
 
 
 def start_validation_counts(
@@ -27,7 +27,7 @@ def start_validation_counts(
 ) -> StreamingQuery:
     """Keep ``output`` (Parquet) holding ``error_code, n`` over all spot responses landed so far."""
     configure(spark)
-    reader = spark.readStream.schema(LANDED_WITH_CORRUPT).option("timeZone", "UTC")
+    reader = spark.readStream.schema(LANDED_WITH_CORRUPT).option("timeZone", "UTC").option("timestampFormat", TIMESTAMP_FORMAT)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     judged = validate_realtime(scan_realtime(reader.json(landed_dir)))
