@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quoteforge.schemas import PRICE
 
 # Type names ``schema_of_variant`` gives for JSON numbers.
-_NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
+NUMBER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def col_of(c: Column | str) -> Column:
@@ -56,7 +56,7 @@ def is_json_null(v: Column) -> Column:
 def is_number(v: Column) -> Column:
     """True when the variant holds a JSON number (booleans and strings excluded)."""
     t = F.schema_of_variant(v)
-    return F.coalesce(t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
+    return F.coalesce(t.isin(*NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
 
 
 def number_as_double(v: Column) -> Column:

@@ -20,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
-from quoteforge.functions.time import as_of_literal, epoch_ms_to_timestamp, micros
+from quoteforge.functions.time import as_of_literal, micros
 from quoteforge.jobs.ingest import _metrics, store_history
 from quoteforge.jobs.layers import rebuild_layers
 from quoteforge.jobs.runlog import log_finish, log_start, utc_now
 from quoteforge.operators import gaps, ingest
+from quoteforge.operators.audit import event_times
 from quoteforge.sources.lake import Lake
 
 BACKFILL_JOB = "backfill"
@@ -46,14 +47,7 @@ def parse_days(value, default: int = DEFAULT_BACKFILL_DAYS) -> int:
 
 def last_usd_point(usd_prices: Column) -> Column:
     """Latest timestamp among the items of a ``usd_prices`` JSON array text."""
-    items = J.as_array(J.parse(usd_prices))
-    ts = F.transform(
-        items,
-        lambda x: epoch_ms_to_timestamp(
-            F.when(J.is_number(J.element(J.as_array(x), 0)), F.try_variant_get(J.element(J.as_array(x), 0), "$", "decimal(38,6)"))
-        ),
-    )
-    return F.array_max(ts)
+    return F.array_max(event_times(J.as_array(J.parse(usd_prices))))
 
 
 def _cutoff(as_of: Column, days: Column) -> Column:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
+from quoteforge.functions.columns import settle, spread
 from quoteforge.functions.time import epoch_ms_to_timestamp, micros, seconds_between, utc_day
 from quoteforge.operators.silver import explode_history, extract_realtime
-from quoteforge.operators.validation import spot_error
+from quoteforge.operators.validation import with_spot_error
 from quoteforge.schemas import LANDED_COLUMNS, SPOT_ENDPOINT
 
 SLOT_SECONDS = 300
@@ -43,33 +44,41 @@ def redelivered_requests(landed: DataFrame, raw_realtime: DataFrame) -> DataFram
 
 def bronze_payload_audit(raw_realtime: DataFrame) -> DataFrame:
     """Stored spot rows whose payload the quote rules would reject."""
-    e = spot_error("payload", "asset")
-    return raw_realtime.select("id", "asset", "collected_at", e.alias("_e")).filter(F.col("_e").isNotNull()).select(
+    judged = with_spot_error(raw_realtime.select("id", "asset", "collected_at", "payload"))
+    return judged.filter(F.col("_e").isNotNull()).select(
         "id", "asset", "collected_at", F.col("_e.error_code").alias("error_code"), F.col("_e.error_field").alias("error_field")
     )
 
 
+def event_times(items: Column) -> Column:
+    """Timestamps of the readable items of a series (``array<variant>``), nulls dropped."""
+    pairs = F.transform(items, J.as_array)
+    firsts = F.transform(pairs, lambda p: J.element(p, 0))
+    ms = F.transform(
+        firsts,
+        lambda t: F.when(
+            F.coalesce(F.schema_of_variant(t).isin(*J.NUMBER_TYPES) | F.schema_of_variant(t).startswith("DECIMAL"), F.lit(False)),
+            F.try_variant_get(t, "$", "decimal(38,6)"),
+        ),
+    )
+    return F.filter(F.transform(ms, epoch_ms_to_timestamp), lambda t: t.isNotNull())
+
+
 def history_event_span(raw_historical: DataFrame) -> DataFrame:
     """First and last event time and point counts of each stored history payload.
 
     Computed per row with array functions: no explode, no shuffle.
     """
-    root = J.as_object(J.parse("payload"))
-
-    def times(series: str) -> Column:
-        items = J.as_array(J.member(root, series))
-        ts = F.transform(
-            items,
-            lambda x: epoch_ms_to_timestamp(
-                F.when(
-                    J.is_number(J.element(J.as_array(x), 0)),
-                    F.try_variant_get(J.element(J.as_array(x), 0), "$", "decimal(38,6)"),
-                )
-            ),
-        )
-        return F.filter(ts, lambda t: t.isNotNull())
-
-    df = raw_historical.select("id", "asset", times("usd_prices").alias("u"), times("brl_prices").alias("b"))
+    d = spread(raw_historical.select("id", "asset", "payload")).select(
+        "id", "asset", J.as_object(J.parse("payload")).alias("_root")
+    )
+    d = d.select(
+        "id",
+        "asset",
+        J.as_array(J.member(F.col("_root"), "usd_prices")).alias("_ui"),
+        J.as_array(J.member(F.col("_root"), "brl_prices")).alias("_bi"),
+    )
+    df = settle(d.select("id", "asset", event_times(F.col("_ui")).alias("u"), event_times(F.col("_bi")).alias("b")), ["u", "b"])
     u_n = F.coalesce(F.size("u"), F.lit(0))
     b_n = F.coalesce(F.size("b"), F.lit(0))
     first = F.least(F.array_min("u"), F.array_min("b"))

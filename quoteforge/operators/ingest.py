@@ -19,7 +19,7 @@ from quoteforge.operators.validation import (
     error_message,
     judge_history_requests,
     pair_currency_responses,
-    spot_error,
+    with_spot_error,
 )
 from quoteforge.schemas import HISTORY_ENDPOINT, LANDED_COLUMNS, SPOT_ENDPOINT
 
@@ -61,10 +61,7 @@ def one_spot_response(spot: DataFrame) -> DataFrame:
 def judge_spot(spot: DataFrame) -> DataFrame:
     """Judge one response per request: ``request_id, asset, collected_at, payload,
     is_valid, error_code, error_field``."""
-    e = spot_error("payload", "asset")
-    return one_spot_response(spot).select(
-        "request_id", "asset", "collected_at", "payload", e.alias("_e")
-    ).select(
+    return with_spot_error(one_spot_response(spot).select("request_id", "asset", "collected_at", "payload")).select(
         "request_id",
         "asset",
         "collected_at",

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
+from quoteforge.functions.columns import settle, spread
 from quoteforge.functions.time import epoch_ms_to_timestamp, truncate_second
 from quoteforge.schemas import HISTORY_SOURCE, PRICE, RATE, SILVER_COLUMNS, SPOT_SOURCE
 
@@ -41,20 +42,35 @@ def positive_prices(df: DataFrame, usd: str = "btc_usd", brl: str = "btc_brl") -
     return df.filter((F.col(usd) > 0) & (F.col(brl) > 0))
 
 
+def _number_column(df: DataFrame, x: str, out: str, target: str) -> DataFrame:
+    """Add ``out``: the variant in column ``x`` cast to ``target`` when it is a JSON number."""
+    t = f"{out}_type"
+    df = df.withColumn(t, F.schema_of_variant(F.col(x)))
+    is_num = F.coalesce(F.col(t).isin(*J.NUMBER_TYPES) | F.col(t).startswith("DECIMAL"), F.lit(False))
+    return df.withColumn(out, F.when(is_num, F.try_variant_get(F.col(x), "$", target))).drop(t)
+
+
 def extract_realtime(raw_realtime: DataFrame, usd: str = "usd", brl: str = "brl") -> DataFrame:
     """Flatten each stored spot quote into ``id, asset, price_timestamp, btc_usd, btc_brl,
-    source, collected_at``.  Prices are null when unreadable; non-positive ones are kept."""
-    root = J.as_object(J.parse("payload"))
-    quote = J.as_object(J.member(root, F.col("asset")))
-    return raw_realtime.select(
+    source, collected_at``.  Prices are null when unreadable; non-positive ones are kept.
+
+    Staged projections: the payload is parsed once per row."""
+    d = spread(raw_realtime.select("id", "asset", "collected_at", "payload"))
+    d = d.withColumn("_root", J.as_object(J.parse("payload")))
+    d = d.withColumn("_quote", J.as_object(J.member(F.col("_root"), F.col("asset"))))
+    d = d.withColumn("_usd", J.member(F.col("_quote"), usd)).withColumn("_brl", J.member(F.col("_quote"), brl))
+    d = _number_column(d, "_usd", "btc_usd", PRICE.simpleString())
+    d = _number_column(d, "_brl", "btc_brl", PRICE.simpleString())
+    out = d.select(
         "id",
         "asset",
         truncate_second("collected_at").alias("price_timestamp"),
-        J.number_as_price(J.member(quote, usd)).alias("btc_usd"),
-        J.number_as_price(J.member(quote, brl)).alias("btc_brl"),
+        "btc_usd",
+        "btc_brl",
         F.lit(SPOT_SOURCE).alias("source"),
         "collected_at",
     )
+    return settle(out, ["btc_usd", "btc_brl"])
 
 
 def explode_history(raw_historical: DataFrame) -> DataFrame:
@@ -64,12 +80,13 @@ def explode_history(raw_historical: DataFrame) -> DataFrame:
     Items whose first element is not a number (or not a valid time) give no row;
     ``price`` is null when the second element is not a number.
     """
-    root = J.as_object(J.parse("payload"))
+    d = spread(raw_historical.select("id", "asset", "collected_at", "payload"))
+    d = d.select("id", "asset", "collected_at", J.as_object(J.parse("payload")).alias("_root"))
     series = F.array(
-        F.struct(F.lit("usd").alias("currency"), J.as_array(J.member(root, "usd_prices")).alias("items")),
-        F.struct(F.lit("brl").alias("currency"), J.as_array(J.member(root, "brl_prices")).alias("items")),
+        F.struct(F.lit("usd").alias("currency"), J.as_array(J.member(F.col("_root"), "usd_prices")).alias("items")),
+        F.struct(F.lit("brl").alias("currency"), J.as_array(J.member(F.col("_root"), "brl_prices")).alias("items")),
     )
-    per_series = raw_historical.select("id", "asset", "collected_at", F.explode(series).alias("s"))
+    per_series = d.select("id", "asset", "collected_at", F.explode(series).alias("s"))
     items = per_series.select(
         "id",
         "asset",
@@ -77,18 +94,20 @@ def explode_history(raw_historical: DataFrame) -> DataFrame:
         F.col("s.currency").alias("currency"),
         F.posexplode("s.items").alias("pos", "item"),
     )
-    ts = J.element(J.as_array(F.col("item")), 0)
-    price = J.element(J.as_array(F.col("item")), 1)
-    ms = F.when(J.is_number(ts), F.try_variant_get(ts, "$", "decimal(38,6)"))
-    return items.select(
+    items = items.withColumn("_pair", J.as_array(F.col("item")))
+    items = items.withColumn("_ts", J.element(F.col("_pair"), 0)).withColumn("_px", J.element(F.col("_pair"), 1))
+    items = _number_column(items, "_ts", "_ms", "decimal(38,6)")
+    items = _number_column(items, "_px", "price", PRICE.simpleString())
+    out = items.select(
         "id",
         "asset",
         "currency",
         F.col("pos").cast("int").alias("pos"),
-        epoch_ms_to_timestamp(ms).alias("price_timestamp"),
-        J.number_as_price(price).alias("price"),
+        epoch_ms_to_timestamp(F.col("_ms")).alias("price_timestamp"),
+        "price",
         "collected_at",
-    ).filter(F.col("price_timestamp").isNotNull())
+    )
+    return settle(out, ["price_timestamp", "price"]).filter(F.col("price_timestamp").isNotNull())
 
 
 def align_currencies(points: DataFrame) -> DataFrame:

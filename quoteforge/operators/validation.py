@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
+from quoteforge.functions.columns import settle, spread
 from quoteforge.functions.time import MAX_EPOCH_MS, MIN_EPOCH_MS
-from quoteforge.schemas import HISTORY_ENDPOINT
+from quoteforge.schemas import HISTORY_ENDPOINT, PRICE
 
 # Error codes, in rule order.
 SPOT_RULES = (
@@ -81,47 +82,63 @@ def _no_error() -> Column:
     return F.lit(None).cast(_ERROR)
 
 
-def _currency_error(quote: Column, currency: str) -> Column:
-    """First failing rule for one currency of a quote object, or null."""
-    x = J.member(quote, currency)
-    as_double = J.number_as_double(x)
+def _is_number_type(t: Column) -> Column:
+    """True for the ``schema_of_variant`` type names of JSON numbers."""
+    return F.coalesce(t.isin(*J.NUMBER_TYPES) | t.startswith("DECIMAL"), F.lit(False))
+
+
+def _currency_error(x: str, t: str, as_double: str, as_price: str, currency: str) -> Column:
+    """First failing rule for one currency, from its staged value, type and casts."""
     return (
-        F.when(x.isNull(), _error("missing_currency", currency))
-        .when(J.is_json_null(x), _error("null_price", currency))
-        .when(~J.is_number(x), _error("non_numeric", currency))
-        .when(as_double <= 0, _error("non_positive", currency))
-        .when(J.number_as_price(x).isNull(), _error("out_of_range", currency))
+        F.when(F.col(x).isNull(), _error("missing_currency", currency))
+        .when(F.col(t) == "VOID", _error("null_price", currency))
+        .when(~_is_number_type(F.col(t)), _error("non_numeric", currency))
+        .when(F.col(as_double) <= 0, _error("non_positive", currency))
+        .when(F.col(as_price).isNull(), _error("out_of_range", currency))
         .otherwise(_no_error())
     )
 
 
-def spot_error(payload: Column | str, asset: Column | str, currencies: tuple[str, str] = ("usd", "brl")) -> Column:
-    """First failing spot-quote rule for ``payload`` keyed by ``asset`` (exact case)."""
-    v = J.parse(payload)
-    root = J.as_object(v)
-    a = J.col_of(asset)
-    value = J.member(root, a)
-    quote = J.as_object(value)
-    first, second = currencies
-    first_err = _currency_error(quote, first)
-    return (
-        F.when(v.isNull(), _error("malformed_json"))
-        .when(root.isNull(), _error("not_object"))
-        .when(value.isNull(), _error("missing_asset", a))
-        .when(quote.isNull(), _error("asset_not_object", a))
-        .when(first_err.isNotNull(), first_err)
-        .otherwise(_currency_error(quote, second))
+def with_spot_error(
+    df: DataFrame, payload: str = "payload", asset: str = "asset", out: str = "_e", currencies: tuple[str, str] = ("usd", "brl")
+) -> DataFrame:
+    """Add ``out``: the first failing spot-quote rule for ``payload`` keyed by ``asset`` (exact case).
+
+    Staged projections: the payload is parsed once, each lookup and cast is
+    its own column, and the rules read plain columns, so no JSON work repeats.
+    """
+    p = "_spot_"
+    d = spread(df).withColumn(p + "v", J.parse(payload))
+    d = d.withColumn(p + "root", J.as_object(F.col(p + "v")))
+    d = d.withColumn(p + "val", J.member(F.col(p + "root"), F.col(asset)))
+    d = d.withColumn(p + "quote", J.as_object(F.col(p + "val")))
+    staged = []
+    for k, cur in enumerate(currencies):
+        x, t, dbl, dec = (f"{p}{k}_{n}" for n in ("x", "t", "d", "p"))
+        d = d.withColumn(x, J.member(F.col(p + "quote"), cur))
+        d = d.withColumn(t, F.schema_of_variant(F.col(x)))
+        d = d.withColumn(dbl, F.try_variant_get(F.col(x), "$", "double"))
+        d = d.withColumn(dec, F.try_variant_get(F.col(x), "$", PRICE.simpleString()))
+        staged.append((x, t, dbl, dec, cur))
+    d = d.withColumn(p + "e0", _currency_error(*staged[0]))
+    d = d.withColumn(p + "e1", _currency_error(*staged[1]))
+    a = F.col(asset)
+    err = (
+        F.when(F.col(p + "v").isNull(), _error("malformed_json"))
+        .when(F.col(p + "root").isNull(), _error("not_object"))
+        .when(F.col(p + "val").isNull(), _error("missing_asset", a))
+        .when(F.col(p + "quote").isNull(), _error("asset_not_object", a))
+        .when(F.col(p + "e0").isNotNull(), F.col(p + "e0"))
+        .otherwise(F.col(p + "e1"))
     )
+    d = d.withColumn(out, err)
+    return settle(d.drop(*[c for c in d.columns if c.startswith(p)]), [out])
 
 
 def validate_realtime(spot: DataFrame, id_col: str = "request_id") -> DataFrame:
     """Judge each spot response: ``id, asset, is_valid, error_code, error_field``."""
-    err = spot_error("payload", "asset")
-    return spot.select(
-        F.col(id_col),
-        "asset",
-        err.alias("_e"),
-    ).select(
+    judged = with_spot_error(spot.select(id_col, "asset", "payload"))
+    return judged.select(
         id_col,
         "asset",
         F.col("_e").isNull().alias("is_valid"),
@@ -130,65 +147,82 @@ def validate_realtime(spot: DataFrame, id_col: str = "request_id") -> DataFrame:
     )
 
 
-def _item_error_code(item: Column) -> Column:
-    pair = J.as_array(item)
-    ts = J.element(pair, 0)
-    price = J.element(pair, 1)
-    ms = F.when(J.is_number(ts), F.try_variant_get(ts, "$", "decimal(38,6)"))
-    ts_ok = ms.between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS))
-    return (
-        F.when(pair.isNull() | (F.size(pair) != 2), F.lit("bad_pair"))
-        .when(~J.is_number(ts) | ~J.is_number(price), F.lit("non_numeric"))
-        .when(J.number_as_double(price) <= 0, F.lit("non_positive"))
-        .when(J.number_as_price(price).isNull() | ~F.coalesce(ts_ok, F.lit(False)), F.lit("out_of_range"))
-    )
-
-
-def series_error(series: Column, name: str) -> Column:
-    """First failing rule for one price series (a variant; SQL null when absent)."""
-    arr = J.as_array(series)
-    checked = F.transform(arr, lambda x, i: F.struct(_item_error_code(x).alias("code"), i.alias("idx")))
-    first_bad = F.get(F.filter(checked, lambda e: e["code"].isNotNull()), F.lit(0))
-    return (
-        F.when(series.isNull(), _error("missing_series", name))
-        .when(arr.isNull(), _error("series_not_array", name))
-        .when(F.size(arr) == 0, _error("empty_series", name))
-        .when(first_bad.isNotNull(), _error(first_bad["code"], name, first_bad["idx"]))
+def _typed_items(pairs: Column) -> Column:
+    """Per item of ``array<array<variant>>``: shape, element types and casts."""
+
+    def one(pair: Column) -> Column:
+        ts = F.get(pair, F.lit(0))
+        price = F.get(pair, F.lit(1))
+        return F.struct(
+            (pair.isNull() | (F.size(pair) != 2)).alias("bad"),
+            F.schema_of_variant(ts).alias("t0"),
+            F.schema_of_variant(price).alias("t1"),
+            F.try_variant_get(ts, "$", "decimal(38,6)").alias("ms"),
+            F.try_variant_get(price, "$", "double").alias("d1"),
+            F.try_variant_get(price, "$", PRICE.simpleString()).alias("p1"),
+        )
+
+    return F.transform(pairs, one)
+
+
+def _item_codes(typed: Column) -> Column:
+    def one(s: Column, i: Column) -> Column:
+        ts_ok = F.coalesce(s["ms"].between(F.lit(MIN_EPOCH_MS), F.lit(MAX_EPOCH_MS)), F.lit(False))
+        code = (
+            F.when(s["bad"], F.lit("bad_pair"))
+            .when(~_is_number_type(s["t0"]) | ~_is_number_type(s["t1"]), F.lit("non_numeric"))
+            .when(s["d1"] <= 0, F.lit("non_positive"))
+            .when(s["p1"].isNull() | ~ts_ok, F.lit("out_of_range"))
+        )
+        return F.struct(code.alias("code"), i.alias("idx"))
+
+    return F.transform(typed, one)
+
+
+def with_series_error(df: DataFrame, series: str, name: str, out: str) -> DataFrame:
+    """Add ``out``: the first failing rule of the series in variant column ``series``
+    (SQL null when absent).  Staged like ``with_spot_error``."""
+    p = f"_ser_{out}_"
+    d = df.withColumn(p + "arr", J.as_array(F.col(series)))
+    d = d.withColumn(p + "pairs", F.transform(F.col(p + "arr"), J.as_array))
+    d = d.withColumn(p + "typed", _typed_items(F.col(p + "pairs")))
+    d = d.withColumn(p + "codes", _item_codes(F.col(p + "typed")))
+    d = d.withColumn(p + "first", F.get(F.filter(F.col(p + "codes"), lambda e: e["code"].isNotNull()), F.lit(0)))
+    first = F.col(p + "first")
+    err = (
+        F.when(F.col(series).isNull(), _error("missing_series", name))
+        .when(F.col(p + "arr").isNull(), _error("series_not_array", name))
+        .when(F.size(F.col(p + "arr")) == 0, _error("empty_series", name))
+        .when(first.isNotNull(), _error(first["code"], name, first["idx"]))
         .otherwise(_no_error())
     )
-
-
-def history_payload_error(payload: Column | str) -> Column:
-    """First failing rule for a stored history payload ``{usd_prices, brl_prices, days}``."""
-    v = J.parse(payload)
-    root = J.as_object(v)
-    usd_err = series_error(J.member(root, "usd_prices"), "usd_prices")
-    brl_err = series_error(J.member(root, "brl_prices"), "brl_prices")
-    return (
-        F.when(v.isNull(), _error("malformed_json"))
-        .when(root.isNull(), _error("not_object"))
-        .when(usd_err.isNotNull(), usd_err)
-        .otherwise(brl_err)
+    d = d.withColumn(out, err)
+    return d.drop(*[c for c in d.columns if c.startswith(p)])
+
+
+def with_history_payload_error(df: DataFrame, payload: str = "payload", out: str = "_e") -> DataFrame:
+    """Add ``out``: the first failing rule for a stored history payload
+    ``{usd_prices, brl_prices, days}``."""
+    p = "_hist_"
+    d = spread(df).withColumn(p + "v", J.parse(payload))
+    d = d.withColumn(p + "root", J.as_object(F.col(p + "v")))
+    d = d.withColumn(p + "usd", J.member(F.col(p + "root"), "usd_prices"))
+    d = d.withColumn(p + "brl", J.member(F.col(p + "root"), "brl_prices"))
+    d = with_series_error(d, p + "usd", "usd_prices", p + "ue")
+    d = with_series_error(d, p + "brl", "brl_prices", p + "be")
+    err = (
+        F.when(F.col(p + "v").isNull(), _error("malformed_json"))
+        .when(F.col(p + "root").isNull(), _error("not_object"))
+        .when(F.col(p + "ue").isNotNull(), F.col(p + "ue"))
+        .otherwise(F.col(p + "be"))
     )
+    d = d.withColumn(out, err)
+    return settle(d.drop(*[c for c in d.columns if c.startswith(p)]), [out])
 
 
 # --- pairing the two currency responses of a history request ---------------------------------
 
 
-def _prices_of(response: Column) -> tuple[Column, Column]:
-    """(variant series, malformed flag) of one currency response's text.
-
-    A missing response, a non-object response or an object without ``prices``
-    gives an empty series; a null or unparseable response is malformed.
-    """
-    v = J.parse(response)
-    obj = J.as_object(v)
-    prices = J.member(obj, "prices")
-    empty = F.parse_json(F.lit("[]"))
-    series = F.when(v.isNull(), F.lit(None).cast("variant")).when(prices.isNull(), empty).otherwise(prices)
-    return series, v.isNull()
-
-
 def pair_currency_responses(history: DataFrame) -> DataFrame:
     """One row per history request: its USD and BRL responses side by side.
 
@@ -229,28 +263,37 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
     unparseable), ``payload`` (the combined ``{usd_prices, brl_prices, days}``
     text), ``usd_points`` and the error struct fields.
     """
-    usd_series, usd_bad = _prices_of(F.col("usd_response"))
-    brl_series, brl_bad = _prices_of(F.col("brl_response"))
+    # Each response is parsed once.  A missing response, a non-object response
+    # or an object without ``prices`` gives an empty series; a null or
+    # unparseable response makes the request malformed.
     empty = F.parse_json(F.lit("[]"))
-    usd_series = F.when(~F.col("has_usd"), empty).otherwise(usd_series)
-    brl_series = F.when(~F.col("has_brl"), empty).otherwise(brl_series)
-    usd_bad = F.col("has_usd") & usd_bad
-    brl_bad = F.col("has_brl") & brl_bad
-    df = paired.select(
+    df = paired.withColumn("_uv", J.parse("usd_response")).withColumn("_bv", J.parse("brl_response"))
+    df = df.withColumn("_up", J.member(J.as_object(F.col("_uv")), "prices"))
+    df = df.withColumn("_bp", J.member(J.as_object(F.col("_bv")), "prices"))
+
+    def series(has: str, v: str, prices: str) -> Column:
+        return (
+            F.when(~F.col(has), empty)
+            .when(F.col(v).isNull(), F.lit(None).cast("variant"))
+            .when(F.col(prices).isNull(), empty)
+            .otherwise(F.col(prices))
+        )
+
+    df = df.select(
         "*",
-        usd_series.alias("_usd"),
-        brl_series.alias("_brl"),
-        usd_bad.alias("_usd_bad"),
-        brl_bad.alias("_brl_bad"),
-    )
-    usd_err = series_error(F.col("_usd"), "usd_prices")
-    brl_err = series_error(F.col("_brl"), "brl_prices")
+        series("has_usd", "_uv", "_up").alias("_usd"),
+        series("has_brl", "_bv", "_bp").alias("_brl"),
+        (F.col("has_usd") & F.col("_uv").isNull()).alias("_usd_bad"),
+        (F.col("has_brl") & F.col("_bv").isNull()).alias("_brl_bad"),
+    ).drop("_uv", "_bv", "_up", "_bp")
+    df = with_series_error(df, "_usd", "usd_prices", "_usd_err")
+    df = with_series_error(df, "_brl", "brl_prices", "_brl_err")
     # An unreadable response spoils the whole request before any series rule.
     err = (
         F.when(F.col("_usd_bad"), _error("malformed_json", "usd_prices"))
         .when(F.col("_brl_bad"), _error("malformed_json", "brl_prices"))
-        .when(usd_err.isNotNull(), usd_err)
-        .otherwise(brl_err)
+        .when(F.col("_usd_err").isNotNull(), F.col("_usd_err"))
+        .otherwise(F.col("_brl_err"))
     )
     usd_text = J.to_text(F.col("_usd"))
     brl_text = J.to_text(F.col("_brl"))
@@ -263,7 +306,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         F.coalesce(F.col("days").cast("string"), F.lit("null")),
         F.lit("}"),
     )
-    return df.select(
+    judged = df.select(
         "request_id",
         "asset",
         "days",
@@ -273,7 +316,9 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         payload.alias("payload"),
         err.alias("_e"),
         F.coalesce(F.size(J.as_array(F.col("_usd"))), F.lit(0)).alias("_n_usd"),
-    ).select(
+    )
+    judged = settle(judged, ["usd_prices", "brl_prices", "payload", "_e", "_n_usd"])
+    return judged.select(
         "request_id",
         "asset",
         "days",

@@ -151,11 +151,21 @@ class Lake:
             .parquet(self.path(name))
         )
 
+    @staticmethod
+    def _by_time(df: DataFrame, time_col: str) -> DataFrame:
+        """Rebalance on the event day before a date-partitioned write.
+
+        Each day goes to about one writer task instead of every task writing a
+        file into every day; adaptive execution splits a hot day over several
+        tasks and merges small ones, so no task holds an unbounded share.
+        """
+        dated = df.withColumn(EVENT_DATE, utc_date(time_col))
+        return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(time_col)
+
     def replace(self, name: str, df: DataFrame, time_col: str) -> None:
         """Fully replace a table, partitioned by the UTC date of ``time_col``."""
         (
-            df.withColumn(EVENT_DATE, utc_date(time_col))
-            .sortWithinPartitions(time_col)
+            self._by_time(df, time_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "static")
             .partitionBy(EVENT_DATE)
@@ -165,8 +175,7 @@ class Lake:
     def replace_days(self, name: str, df: DataFrame, time_col: str) -> None:
         """Rewrite only the event days present in ``df``; other days keep their rows."""
         (
-            df.withColumn(EVENT_DATE, utc_date(time_col))
-            .sortWithinPartitions(time_col)
+            self._by_time(df, time_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(EVENT_DATE)

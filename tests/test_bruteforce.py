@@ -23,7 +23,7 @@ def _naive(t):
 def test_spot_validation_matches_literal_rules(spark, sf):
     folder = data_dir(sf)
     spot = landing.scan_realtime(spark, folder)
-    rows = spot.select("payload", "asset", validation.spot_error("payload", "asset").alias("e")).collect()
+    rows = validation.with_spot_error(spot.select("payload", "asset"), out="e").collect()
     mismatches = [
         (r.payload, r.asset)
         for r in rows
@@ -34,7 +34,7 @@ def test_spot_validation_matches_literal_rules(spark, sf):
 
 def test_stored_spot_rules_match_literal_rules(spark):
     rt = read_table(spark, data_dir("sf0.01"), "raw_realtime")
-    rows = rt.select("payload", "asset", validation.spot_error("payload", "asset").alias("e")).collect()
+    rows = validation.with_spot_error(rt.select("payload", "asset"), out="e").collect()
     bad = [r for r in rows if ((r.e.error_code, r.e.error_field) if r.e else (None, None)) != bruteforce.spot_rule(r.payload, r.asset)]
     assert not bad, [(r.payload, r.asset) for r in bad[:5]]
 

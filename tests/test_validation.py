@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quoteforge.operators import ingest, validation
 from quoteforge.schemas import LANDED
@@ -45,13 +46,15 @@ HISTORY_CASES = [
 
 def test_spot_rules(spark):
     df = spark.createDataFrame([(p, "bitcoin") for p, _, _ in SPOT_CASES], "payload string, asset string")
-    got = [(r.e.error_code if r.e else None, r.e.error_field if r.e else None) for r in df.select(validation.spot_error("payload", "asset").alias("e")).collect()]
+    judged = validation.with_spot_error(df.withColumn("n", F.monotonically_increasing_id()), out="e").orderBy("n")
+    got = [(r.e.error_code if r.e else None, r.e.error_field if r.e else None) for r in judged.collect()]
     assert got == [(c, f) for _, c, f in SPOT_CASES]
 
 
 def test_history_rules(spark):
     df = spark.createDataFrame([(p,) for p, *_ in HISTORY_CASES], "payload string")
-    rows = df.select(validation.history_payload_error("payload").alias("e")).collect()
+    judged = validation.with_history_payload_error(df.withColumn("n", F.monotonically_increasing_id()), out="e")
+    rows = judged.orderBy("n").collect()
     got = [(r.e.error_code, r.e.error_field, r.e.error_index) if r.e else (None, None, None) for r in rows]
     assert got == [(c, f, i) for _, c, f, i in HISTORY_CASES]
 
