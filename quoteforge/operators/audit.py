@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
-from quoteforge.functions.columns import settle, spread
+from quoteforge.functions.columns import settle
 from quoteforge.functions.time import epoch_ms_to_timestamp, micros, seconds_between, utc_day
 from quoteforge.operators.silver import explode_history, extract_realtime
 from quoteforge.operators.validation import with_spot_error
@@ -69,7 +69,7 @@ def history_event_span(raw_historical: DataFrame) -> DataFrame:
 
     Computed per row with array functions: no explode, no shuffle.
     """
-    d = spread(raw_historical.select("id", "asset", "payload")).select(
+    d = raw_historical.select("id", "asset", "payload").select(
         "id", "asset", J.as_object(J.parse("payload")).alias("_root")
     )
     d = d.select(

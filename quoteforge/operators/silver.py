@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
-from quoteforge.functions.columns import settle, spread
+from quoteforge.functions.columns import settle
 from quoteforge.functions.time import epoch_ms_to_timestamp, truncate_second
 from quoteforge.schemas import HISTORY_SOURCE, PRICE, RATE, SILVER_COLUMNS, SPOT_SOURCE
 
@@ -55,7 +55,7 @@ def extract_realtime(raw_realtime: DataFrame, usd: str = "usd", brl: str = "brl"
     source, collected_at``.  Prices are null when unreadable; non-positive ones are kept.
 
     Staged projections: the payload is parsed once per row."""
-    d = spread(raw_realtime.select("id", "asset", "collected_at", "payload"))
+    d = raw_realtime.select("id", "asset", "collected_at", "payload")
     d = d.withColumn("_root", J.as_object(J.parse("payload")))
     d = d.withColumn("_quote", J.as_object(J.member(F.col("_root"), F.col("asset"))))
     d = d.withColumn("_usd", J.member(F.col("_quote"), usd)).withColumn("_brl", J.member(F.col("_quote"), brl))
@@ -80,7 +80,7 @@ def explode_history(raw_historical: DataFrame) -> DataFrame:
     Items whose first element is not a number (or not a valid time) give no row;
     ``price`` is null when the second element is not a number.
     """
-    d = spread(raw_historical.select("id", "asset", "collected_at", "payload"))
+    d = raw_historical.select("id", "asset", "collected_at", "payload")
     d = d.select("id", "asset", "collected_at", J.as_object(J.parse("payload")).alias("_root"))
     series = F.array(
         F.struct(F.lit("usd").alias("currency"), J.as_array(J.member(F.col("_root"), "usd_prices")).alias("items")),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
-from quoteforge.functions.columns import settle, spread
+from quoteforge.functions.columns import settle
 from quoteforge.functions.time import MAX_EPOCH_MS, MIN_EPOCH_MS
 from quoteforge.schemas import HISTORY_ENDPOINT, PRICE
 
@@ -108,7 +108,7 @@ def with_spot_error(
     its own column, and the rules read plain columns, so no JSON work repeats.
     """
     p = "_spot_"
-    d = spread(df).withColumn(p + "v", J.parse(payload))
+    d = df.withColumn(p + "v", J.parse(payload))
     d = d.withColumn(p + "root", J.as_object(F.col(p + "v")))
     d = d.withColumn(p + "val", J.member(F.col(p + "root"), F.col(asset)))
     d = d.withColumn(p + "quote", J.as_object(F.col(p + "val")))
@@ -204,7 +204,7 @@ def with_history_payload_error(df: DataFrame, payload: str = "payload", out: str
     """Add ``out``: the first failing rule for a stored history payload
     ``{usd_prices, brl_prices, days}``."""
     p = "_hist_"
-    d = spread(df).withColumn(p + "v", J.parse(payload))
+    d = df.withColumn(p + "v", J.parse(payload))
     d = d.withColumn(p + "root", J.as_object(F.col(p + "v")))
     d = d.withColumn(p + "usd", J.member(F.col(p + "root"), "usd_prices"))
     d = d.withColumn(p + "brl", J.member(F.col(p + "root"), "brl_prices"))

@@ -22,12 +22,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quoteforge.functions.columns import spread
 from quoteforge.functions.time import utc_date
 from quoteforge.schemas import TABLES
 
 APPEND_ONLY = ("raw_realtime", "raw_historical", "quarantine", "run_events", "positive_price_quarantine")
 REPLACED = ("silver_prices", "prices_aggregated_2h", "prices_aggregated_4h", "prices_aggregated_daily")
 EVENT_DATE = "event_date"
+# Tables whose rows carry JSON payloads: parsing them is the CPU-heavy work, so
+# their scans get at least one partition per core (see ``spread``).
+PAYLOAD_TABLES = ("raw_realtime", "raw_historical")
 BATCH = "batch"
 
 
@@ -40,7 +44,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if name in TABLES:
-        return spark.read.schema(TABLES[name]).parquet(path)
+        df = spark.read.schema(TABLES[name]).parquet(path)
+        return spread(df) if name in PAYLOAD_TABLES else df
     return spark.read.parquet(path)
 
 
@@ -97,7 +102,7 @@ class Lake:
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df, allowMissingColumns=True)
-        return out
+        return spread(out) if name in PAYLOAD_TABLES else out
 
     def table(self, name: str) -> DataFrame:
         """Read a table, or an empty frame with its schema when it exists nowhere."""
