@@ -22,16 +22,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteforge.functions.columns import spread
 from quoteforge.functions.time import utc_date
 from quoteforge.schemas import TABLES
 
 APPEND_ONLY = ("raw_realtime", "raw_historical", "quarantine", "run_events", "positive_price_quarantine")
 REPLACED = ("silver_prices", "prices_aggregated_2h", "prices_aggregated_4h", "prices_aggregated_daily")
 EVENT_DATE = "event_date"
-# Tables whose rows carry JSON payloads: parsing them is the CPU-heavy work, so
-# their scans get at least one partition per core (see ``spread``).
-PAYLOAD_TABLES = ("raw_realtime", "raw_historical")
 BATCH = "batch"
 
 
@@ -44,8 +40,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if name in TABLES:
-        df = spark.read.schema(TABLES[name]).parquet(path)
-        return spread(df) if name in PAYLOAD_TABLES else df
+        return spark.read.schema(TABLES[name]).parquet(path)
     return spark.read.parquet(path)
 
 
@@ -102,7 +97,7 @@ class Lake:
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df, allowMissingColumns=True)
-        return spread(out) if name in PAYLOAD_TABLES else out
+        return out
 
     def table(self, name: str) -> DataFrame:
         """Read a table, or an empty frame with its schema when it exists nowhere."""
@@ -134,6 +129,13 @@ class Lake:
             out = out.unionByName(df)
         return out
 
+    def read_base(self, name: str) -> DataFrame | None:
+        """The rows of a table as found in the read-only base folder (None when absent)."""
+        found = self._try_read(self.base_path(name), TABLES.get(name))
+        if found is None or name not in TABLES:
+            return found
+        return found.select(*[f.name for f in TABLES[name].fields])
+
     def read_batch(self, name: str, batch: str) -> DataFrame | None:
         """The rows one batch appended to a table (None when it wrote nothing)."""
         written = self._try_read(self.path(name))
@@ -198,6 +200,17 @@ class Lake:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
+    def stage_once(self, name: str, build) -> DataFrame:
+        """A staged result computed on first use and read back afterwards.
+
+        For results over the read-only base folder, which never changes for
+        this store: ``build()`` returns the DataFrame to stage.
+        """
+        found = self._try_read(f"{self.root}/_stage/{name}")
+        if found is not None:
+            return found
+        return self.write_stage(name, build())
+
 
 def init_layers(lake: Lake) -> dict[str, str]:
     """Name the folder of every layer table; folders appear on first write.

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quoteforge.functions.columns import spread
 from quoteforge.schemas import HISTORY_ENDPOINT, LANDED, LANDED_COLUMNS, SPOT_ENDPOINT
 
 CORRUPT = "_corrupt_record"
@@ -27,7 +26,7 @@ def read_landed(spark: SparkSession, path: str | list[str], fmt: str = "json") -
     The result has the eight envelope columns plus ``_corrupt_record``.
     """
     if fmt == "json":
-        return spread(
+        return (
             spark.read.schema(LANDED_WITH_CORRUPT)
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
@@ -37,7 +36,7 @@ def read_landed(spark: SparkSession, path: str | list[str], fmt: str = "json") -
         )
     if fmt == "parquet":
         df = spark.read.schema(LANDED).parquet(*([path] if isinstance(path, str) else path))
-        return spread(df).withColumn(CORRUPT, F.lit(None).cast("string"))
+        return df.withColumn(CORRUPT, F.lit(None).cast("string"))
     raise ValueError(f"unknown landed format {fmt!r}; use 'json' or 'parquet'")
 
 
