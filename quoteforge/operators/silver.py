@@ -9,13 +9,14 @@ history; then higher id; then later array position; then the BRL side's
 collection time, id and position, all descending.  Invalid prices are dropped
 before choosing, so a newer bad row never hides an older good one.
 
-Plan shape: each currency's points are reduced to their best row per
-``(asset, price_timestamp)`` *before* the join.  Because the winner of the
+Plan shape: one hash aggregate keyed by ``(asset, price_timestamp)`` reduces
+spot rows and each currency's history points to their best candidate side by
+side, and the pair is formed after the reduction.  Because the winner of the
 joined pairs is the best USD point combined with the best BRL point, this
 gives the same rows as joining first, without the k-squared fan-out of
-overlapping backfills.  Every reduction is a hash aggregate keyed by
-``(asset, price_timestamp)``: partial aggregation runs before the shuffle, and
-a hot asset spreads over as many keys as it has timestamps.
+overlapping backfills and without a join.  Partial aggregation runs before
+the single shuffle, and a hot asset spreads over as many keys as it has
+timestamps.
 """
 
 from __future__ import annotations
@@ -137,77 +138,61 @@ def align_currencies(points: DataFrame) -> DataFrame:
     )
 
 
-def _best_point(points: DataFrame, currency: str) -> DataFrame:
-    """Best positive point per (asset, timestamp) of one currency: newest, then id, then pos."""
-    return (
-        points.filter((F.col("currency") == currency) & (F.col("price") > 0))
-        .groupBy(*KEYS)
-        .agg(F.max(F.struct("collected_at", "id", "pos", "price")).alias(currency))
+def _rank_key(collected, spot, id_, pos, brl_collected, brl_id, brl_pos) -> Column:
+    """The ordering struct of a silver candidate; the greatest one wins."""
+    return F.struct(
+        collected.alias("k_collected"),
+        spot.alias("k_spot"),
+        id_.alias("k_id"),
+        pos.alias("k_pos"),
+        brl_collected.alias("k_brl_collected"),
+        brl_id.alias("k_brl_id"),
+        brl_pos.alias("k_brl_pos"),
     )
 
 
-def history_candidates(raw_historical: DataFrame) -> DataFrame:
-    """History rows for silver: the best USD point joined to the best BRL point."""
-    points = explode_history(raw_historical)
-    usd = _best_point(points, "usd")
-    brl = _best_point(points, "brl")
-    joined = usd.join(brl, KEYS, "inner")
-    return joined.select(
-        *KEYS,
-        F.col("usd.price").alias("btc_usd"),
-        F.col("brl.price").alias("btc_brl"),
-        F.lit(HISTORY_SOURCE).alias("source"),
-        F.col("usd.collected_at").alias("collected_at"),
-        F.struct(
-            F.col("usd.collected_at").alias("k_collected"),
-            F.lit(0).alias("k_spot"),
-            F.col("usd.id").alias("k_id"),
-            F.col("usd.pos").alias("k_pos"),
-            F.col("brl.collected_at").alias("k_brl_collected"),
-            F.col("brl.id").alias("k_brl_id"),
-            F.col("brl.pos").alias("k_brl_pos"),
-        ).alias("k"),
+def _candidate(k: Column, usd: Column, brl: Column, source: str, collected_at: Column) -> Column:
+    return F.struct(
+        k.alias("k"),
+        usd.alias("btc_usd"),
+        brl.alias("btc_brl"),
+        F.lit(source).alias("source"),
+        collected_at.alias("collected_at"),
     )
 
 
 def spot_candidates(raw_realtime: DataFrame) -> DataFrame:
-    """Spot rows for silver with positive prices and their ranking key."""
+    """Spot rows with positive prices as ``asset, price_timestamp, spot`` (a ranked candidate)."""
     spot = positive_prices(extract_realtime(raw_realtime))
-    return spot.select(
-        *KEYS,
-        "btc_usd",
-        "btc_brl",
-        "source",
-        "collected_at",
-        F.struct(
-            F.col("collected_at").alias("k_collected"),
-            F.lit(1).alias("k_spot"),
-            F.col("id").alias("k_id"),
-            F.lit(0).alias("k_pos"),
-            F.lit(None).cast("timestamp").alias("k_brl_collected"),
-            F.lit(None).cast("long").alias("k_brl_id"),
-            F.lit(None).cast("int").alias("k_brl_pos"),
-        ).alias("k"),
+    none = F.lit(None)
+    k = _rank_key(
+        F.col("collected_at"), F.lit(1), F.col("id"), F.lit(0),
+        none.cast("timestamp"), none.cast("long"), none.cast("int"),
     )
+    return spot.select(*KEYS, _candidate(k, F.col("btc_usd"), F.col("btc_brl"), SPOT_SOURCE, F.col("collected_at")).alias("spot"))
 
 
-def latest_per_key(candidates: DataFrame) -> DataFrame:
-    """Keep the candidate with the greatest ranking key ``k`` per (asset, timestamp)."""
-    best = candidates.groupBy(*KEYS).agg(
-        F.max(F.struct("k", "btc_usd", "btc_brl", "source", "collected_at")).alias("w")
-    )
-    return best.select(
+def history_candidates(raw_historical: DataFrame) -> DataFrame:
+    """Positive history points as ``asset, price_timestamp, usd, brl``; a point fills its currency's side."""
+    points = explode_history(raw_historical).filter(F.col("price") > 0)
+    side = F.struct("collected_at", "id", "pos", "price")
+    return points.select(
         *KEYS,
-        F.col("w.btc_usd").cast(PRICE).alias("btc_usd"),
-        F.col("w.btc_brl").cast(PRICE).alias("btc_brl"),
-        implied_fx("w.btc_usd", "w.btc_brl").alias("usd_brl"),
-        F.col("w.source").alias("source"),
-        F.col("w.collected_at").alias("collected_at"),
+        F.when(F.col("currency") == "usd", side).alias("usd"),
+        F.when(F.col("currency") == "brl", side).alias("brl"),
     )
 
 
 def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | None) -> DataFrame:
-    """The silver series from bronze spot quotes and price histories."""
+    """The silver series from bronze spot quotes and price histories.
+
+    One hash aggregate keyed by ``(asset, price_timestamp)`` keeps, side by
+    side, the best spot candidate, the best USD point and the best BRL point
+    (partial aggregation before the shuffle).  The best pair of a timestamp is
+    its best USD point with its best BRL point, so pairing after the reduction
+    gives the same winner as joining every USD point to every BRL point, with
+    no join and one parse of each payload.
+    """
     parts = []
     if raw_realtime is not None:
         parts.append(spot_candidates(raw_realtime))
@@ -217,8 +202,30 @@ def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | Non
         raise ValueError("build_silver needs at least one bronze table")
     candidates = parts[0]
     for p in parts[1:]:
-        candidates = candidates.unionByName(p)
-    return latest_per_key(candidates).select(*SILVER_COLUMNS)
+        candidates = candidates.unionByName(p, allowMissingColumns=True)
+    sides = [c for c in candidates.columns if c not in KEYS]
+    best = candidates.groupBy(*KEYS).agg(*[F.max(c).alias(c) for c in sides])
+
+    chosen = []
+    if "spot" in sides:
+        chosen.append(F.col("spot"))
+    if "usd" in sides:
+        usd, brl = F.col("usd"), F.col("brl")
+        k = _rank_key(
+            usd["collected_at"], F.lit(0), usd["id"], usd["pos"], brl["collected_at"], brl["id"], brl["pos"]
+        )
+        pair = _candidate(k, usd["price"], brl["price"], HISTORY_SOURCE, usd["collected_at"])
+        chosen.append(F.when(usd.isNotNull() & brl.isNotNull(), pair))
+    w = chosen[0] if len(chosen) == 1 else F.greatest(*chosen)
+    won = best.select(*KEYS, w.alias("w")).filter(F.col("w").isNotNull())
+    return won.select(
+        *KEYS,
+        F.col("w.btc_usd").cast(PRICE).alias("btc_usd"),
+        F.col("w.btc_brl").cast(PRICE).alias("btc_brl"),
+        implied_fx("w.btc_usd", "w.btc_brl").alias("usd_brl"),
+        F.col("w.source").alias("source"),
+        F.col("w.collected_at").alias("collected_at"),
+    ).select(*SILVER_COLUMNS)
 
 
 # --- repairs on a stored silver series -----------------------------------------------------------
