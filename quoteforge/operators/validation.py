@@ -231,27 +231,27 @@ def pair_currency_responses(history: DataFrame) -> DataFrame:
     greatest text) is kept so the result stays deterministic.
     Output: ``request_id, asset, days, usd_collected_at, brl_collected_at,
     usd_response, brl_response, has_usd, has_brl``.
+
+    One aggregate keyed by ``request_id`` keeps the latest USD and the latest
+    BRL response side by side; partial aggregation collapses repeated
+    deliveries before the shuffle.
     """
     h = history.filter(F.col("endpoint") == HISTORY_ENDPOINT)
-    best = h.groupBy("request_id", "vs_currency").agg(
-        F.max(F.struct("collected_at", "payload", "asset", "days")).alias("r")
+    response = F.struct("collected_at", "payload", "asset", "days")
+    best = h.groupBy("request_id").agg(
+        F.max(F.when(F.col("vs_currency") == "usd", response)).alias("u"),
+        F.max(F.when(F.col("vs_currency") == "brl", response)).alias("b"),
     )
-
-    def pick(cur: str, field: str) -> Column:
-        return F.max(F.when(F.col("vs_currency") == cur, F.col(f"r.{field}")))
-
-    def present(cur: str) -> Column:
-        return F.max(F.when(F.col("vs_currency") == cur, F.lit(True))).isNotNull()
-
-    return best.groupBy("request_id").agg(
-        F.coalesce(pick("usd", "asset"), pick("brl", "asset")).alias("asset"),
-        F.coalesce(pick("usd", "days"), pick("brl", "days")).alias("days"),
-        pick("usd", "collected_at").alias("usd_collected_at"),
-        pick("brl", "collected_at").alias("brl_collected_at"),
-        pick("usd", "payload").alias("usd_response"),
-        pick("brl", "payload").alias("brl_response"),
-        present("usd").alias("has_usd"),
-        present("brl").alias("has_brl"),
+    return best.select(
+        "request_id",
+        F.coalesce(F.col("u.asset"), F.col("b.asset")).alias("asset"),
+        F.coalesce(F.col("u.days"), F.col("b.days")).alias("days"),
+        F.col("u.collected_at").alias("usd_collected_at"),
+        F.col("b.collected_at").alias("brl_collected_at"),
+        F.col("u.payload").alias("usd_response"),
+        F.col("b.payload").alias("brl_response"),
+        F.col("u").isNotNull().alias("has_usd"),
+        F.col("b").isNotNull().alias("has_brl"),
     )
 
 
