@@ -75,6 +75,8 @@ class LanguageModel:
 
     def predict(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Language and a certainty from 0 to 1 for each row of features."""
+        if not self.languages:
+            return np.zeros(len(features), int), np.zeros(len(features))
         margins = dict(zip(self.names, (np.column_stack([features, np.ones(len(features))]) @ np.array(self.weights).T).T)) if self.weights else {}
         nothing = np.zeros(len(features))
         of_family = np.array([margins.get((x, None), nothing) for x in self.families])

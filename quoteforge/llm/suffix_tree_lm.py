@@ -203,7 +203,7 @@ def score_documents(docs: DataFrame, training: DataFrame, frequent: float = 1 /
     counts = stored(_counted(training, _token_keys))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     floor = max(size.tokens + 0.5 * (size.distinct + 1), 0.5)
-    known = np.array(sorted((r.key, r.n) for r in counts.filter(F.col("n") >= frequent * size.tokens).collect()), np.int64).reshape(-1, 2)
+    known = np.array(sorted((r.key, r.n) for r in counts.filter((F.col("n") >= frequent * size.tokens) | (F.col("key") == int(END_KEY))).collect()), np.int64).reshape(-1, 2)
     signed = known[(known[:, 1] >= common * size.tokens) & (known[:, 0] != END_KEY.astype(np.int64))]
     shares = (np.concatenate([known[known[:, 0] == END_KEY.astype(np.int64), 1][:1], signed[:, 1]]) + 0.5) / floor
     tree = learn(training, signed[:, 0], np.concatenate([[max(1 - shares.sum(), 0.5 / floor)], shares])) if size.tokens else SuffixTree(np.ones(2), [])
