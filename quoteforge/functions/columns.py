@@ -18,23 +18,3 @@ def settle(df: DataFrame, columns: list[str]) -> DataFrame:
     keep = [c for c in df.columns if c not in columns]
     one = F.inline(F.array(F.struct(*[F.col(c) for c in columns])))
     return df.select(*keep, one).select(*df.columns)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core.
-
-    A scan of a few small files yields fewer partitions than the cluster has
-    cores, and JSON parsing would then run on a handful of tasks.  Only in
-    that case are the rows dealt out round-robin; a large input, already
-    split into many partitions, is left untouched and pays no shuffle.
-
-    Apply it to a table scan, as the readers do: counting the partitions of a
-    plan that contains a shuffle would run that shuffle.  Streams are left
-    as they are (their micro-batches are sized by the trigger).
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -79,7 +79,7 @@ def load_history(lake: Lake, landed: DataFrame, batch: str, job_name: str, windo
         store_history(lake, considered, job_batch)
         log_finish(lake, job_name, job_batch, _metrics(considered, "usd_points"))
     except Exception as err:
-        log_finish(lake, job_name, job_batch, None, f"{type(err).__name__}: {err}"[:1000])
+        log_finish(lake, job_name, job_batch, None, f"{type(err).__name__}: {err}")
         raise
     return staged
 

@@ -296,19 +296,20 @@ def daily_median_rate(silver: DataFrame) -> DataFrame:
 
 
 def fx_outliers(silver: DataFrame, tolerance: float = FX_TOLERANCE) -> DataFrame:
-    """Rows whose rate strays more than ``tolerance`` from the day's median rate."""
+    """Rows whose rate strays more than ``tolerance`` from the day's median rate; days with a median of zero have none."""
     medians = daily_median_rate(silver)
     rows = silver.filter(F.col("usd_brl").isNotNull()).select(
         "asset", "price_timestamp", "usd_brl", utc_day("price_timestamp").alias("day")
     )
-    j = rows.join(medians, "day", "inner")
-    rel = (F.col("usd_brl") - F.col("day_median")) / F.col("day_median")
-    return j.filter(F.abs(rel) > F.lit(Decimal(str(tolerance)))).select(
+    # One row per calendar day, whatever the number of rows.
+    j = rows.join(F.broadcast(medians.filter("day_median != 0")), "day", "inner")
+    off = F.col("usd_brl") - F.col("day_median")
+    return j.filter(F.abs(off) > F.lit(Decimal(str(tolerance))) * F.abs("day_median")).select(
         "asset",
         "price_timestamp",
         "usd_brl",
         F.col("day_median").cast(RATE).alias("day_median"),
-        rel.cast("double").alias("rel_dev"),
+        (off.cast("double") / F.col("day_median").cast("double")).alias("rel_dev"),
     )
 
 

@@ -70,7 +70,7 @@ def consecutive_gaps(silver: DataFrame, as_of: Column, lookback_days: int = LOOK
 def hours(diff_seconds: Column | str) -> Column:
     """Seconds as hours to 2 places, rounded on the exact decimal value, halves away from zero."""
     c = F.col(diff_seconds) if isinstance(diff_seconds, str) else diff_seconds
-    return F.round(c.cast("decimal(38,6)") / F.lit(3600), 2).cast("double")
+    return F.round(c.cast("decimal(20,6)") / F.lit(3600).cast("decimal(4,0)"), 2).cast("double")
 
 
 def largest_per_key(pairs: DataFrame, keys=("asset",)) -> DataFrame:

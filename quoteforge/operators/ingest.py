@@ -22,6 +22,7 @@ from quoteforge.operators.validation import (
     with_spot_error,
 )
 from quoteforge.schemas import HISTORY_ENDPOINT, LANDED_COLUMNS, SPOT_ENDPOINT
+from quoteforge.sources.landed import CORRUPT
 
 REALTIME_JOB = "ingest_realtime"
 HISTORICAL_JOB = "ingest_historical"
@@ -83,7 +84,8 @@ def new_spot(landed: DataFrame, raw_realtime: DataFrame, quarantine: DataFrame)
 
 
 def new_history(landed: DataFrame, raw_historical: DataFrame, quarantine: DataFrame) -> DataFrame:
-    hist = landed.filter(F.col("endpoint") == HISTORY_ENDPOINT).select(*LANDED_COLUMNS)
+    whole = landed.filter(F.col(CORRUPT).isNull()) if CORRUPT in landed.columns else landed
+    hist = whole.filter(F.col("endpoint") == HISTORY_ENDPOINT).select(*LANDED_COLUMNS)
     return unstored(hist, stored_ids(raw_historical, quarantine))
 
 
@@ -178,14 +180,30 @@ def ingest_metrics(judged_spot: DataFrame, judged_history: DataFrame) -> DataFra
     )
 
 
-def corrupt_quarantine_rows(corrupt: DataFrame, seen_at: Column) -> DataFrame:
-    """Landed lines that are not even an envelope, quarantined under a negative id
-    derived from their text (so a replay maps to the same id)."""
-    neg_id = -(F.pmod(F.xxhash64("_corrupt_record"), F.lit(1 << 62)) + 1)
-    return corrupt.select(
-        neg_id.alias("id"),
-        seen_at.alias("collected_at"),
-        F.lit("malformed_json").alias("error_code"),
-        F.lit("malformed_json: landed line is not a valid envelope").alias("error_message"),
-        F.col("_corrupt_record").alias("rejected_payload"),
+def with_broken_lines(landed: DataFrame, seen_at: Column) -> DataFrame:
+    """Landed rows in which each line that is no valid envelope is a spot response with the line as payload.
+
+    Its id is negative and derived from the text, so a line delivered again has the
+    same id and is not stored twice.
+    """
+    broken = F.col(CORRUPT).isNotNull()
+    own = {
+        "request_id": -(F.pmod(F.xxhash64(CORRUPT), F.lit(1 << 62)) + 1),
+        "endpoint": F.lit(SPOT_ENDPOINT),
+        "asset": F.lit(""),
+        "collected_at": seen_at,
+        "payload": F.col(CORRUPT),
+    }
+    return landed.select(*[F.when(broken, own[c]).otherwise(F.col(c)).alias(c) if c in own else F.col(c) for c in LANDED_COLUMNS])
+
+
+def reject_broken_lines(judged: DataFrame) -> DataFrame:
+    """Judged spot responses with every broken line (the only ones with a negative id) rejected as such."""
+    broken = F.col("request_id") < 0
+    return judged.withColumns(
+        {
+            "is_valid": F.col("is_valid") & ~broken,
+            "error_code": F.when(broken, "malformed_json").otherwise(F.col("error_code")),
+            "error_field": F.when(~broken, F.col("error_field")),
+        }
     )

@@ -15,7 +15,9 @@ bucket per task, not a skewed shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.functions.time import floor_to
@@ -28,6 +30,19 @@ def width_of(granularity: str) -> int:
     return GRANULARITIES[granularity][1]
 
 
+def exact_mean(column: str, places: int) -> Column:
+    """Average of a decimal column, rounded once, halves away from zero.
+
+    ``avg`` rounds to a few more places first, so a value just under a half can end
+    above it.  Multiplying back by the count shows that, and one step is taken off.
+    """
+    rounded = F.round(F.avg(column), places)
+    count = F.count(column).cast("decimal(12,0)")
+    step = F.lit(Decimal(1).scaleb(-places))
+    twice = 2 * (rounded * count - F.sum(column))
+    return F.when((rounded > 0) & (twice > count * step), rounded - step).when((rounded < 0) & (-twice > count * step), rounded + step).otherwise(rounded)
+
+
 def rollup(silver: DataFrame, width_seconds: int) -> DataFrame:
     """Downsample a silver series to buckets of ``width_seconds`` per asset."""
     bucketed = silver.select(
@@ -42,7 +57,7 @@ def rollup(silver: DataFrame, width_seconds: int) -> DataFrame:
         F.round(F.max("btc_usd"), 2).cast(ROLLUP_PRICE).alias("max_btc_usd"),
         F.round(F.min("btc_usd"), 2).cast(ROLLUP_PRICE).alias("min_btc_usd"),
         F.round(F.avg("btc_brl"), 2).cast(ROLLUP_PRICE).alias("avg_btc_brl"),
-        F.round(F.avg("usd_brl"), 4).cast(ROLLUP_RATE).alias("avg_usd_brl"),
+        exact_mean("usd_brl", 4).cast(ROLLUP_RATE).alias("avg_usd_brl"),
         F.count(F.lit(1)).alias("records_count"),
     )
     return agg.select(*ROLLUP_COLUMNS)
@@ -51,37 +66,3 @@ def rollup(silver: DataFrame, width_seconds: int) -> DataFrame:
 def rollup_at(silver: DataFrame, granularity: str) -> DataFrame:
     """Rollup at ``'2h'``, ``'4h'`` or ``'daily'``."""
     return rollup(silver, width_of(granularity))
-
-
-def all_rollups(silver: DataFrame) -> DataFrame:
-    """The three rollups stacked, with a ``granularity`` column first.
-
-    One scan and one shuffle: each silver row is tagged with its bucket at
-    every granularity and a single aggregate runs over (granularity, asset,
-    bucket).
-    """
-    widths = F.array(
-        *[F.struct(F.lit(g).alias("g"), F.lit(w).alias("w")) for g, (_, w) in GRANULARITIES.items()]
-    )
-    tagged = silver.select(
-        "asset", "price_timestamp", "btc_usd", "btc_brl", "usd_brl", F.explode(widths).alias("gw")
-    )
-    us = F.unix_micros("price_timestamp")
-    width_us = F.col("gw.w").cast("long") * F.lit(1_000_000)
-    bucketed = tagged.select(
-        F.col("gw.g").alias("granularity"),
-        "asset",
-        F.timestamp_micros(us - F.pmod(us, width_us)).alias("interval_timestamp"),
-        "btc_usd",
-        "btc_brl",
-        "usd_brl",
-    )
-    agg = bucketed.groupBy("granularity", "asset", "interval_timestamp").agg(
-        F.round(F.avg("btc_usd"), 2).cast(ROLLUP_PRICE).alias("avg_btc_usd"),
-        F.round(F.max("btc_usd"), 2).cast(ROLLUP_PRICE).alias("max_btc_usd"),
-        F.round(F.min("btc_usd"), 2).cast(ROLLUP_PRICE).alias("min_btc_usd"),
-        F.round(F.avg("btc_brl"), 2).cast(ROLLUP_PRICE).alias("avg_btc_brl"),
-        F.round(F.avg("usd_brl"), 4).cast(ROLLUP_RATE).alias("avg_usd_brl"),
-        F.count(F.lit(1)).alias("records_count"),
-    )
-    return agg.select("granularity", *ROLLUP_COLUMNS)

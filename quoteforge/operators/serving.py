@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quoteforge.functions.text import clock_time, grouped_amount, iso_utc
-from quoteforge.functions.time import micros, minus_seconds, utc_day
+from quoteforge.functions.time import floor_to, micros, minus_seconds, utc_day
 from quoteforge.operators.rollups import width_of
 from quoteforge.schemas import GRANULARITIES, ROLLUP_COLUMNS
 
@@ -156,14 +156,11 @@ def resolution_by_age(rollups: dict[str, DataFrame], as_of: Column) -> DataFrame
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def order_newest_first(silver: DataFrame) -> DataFrame:
+def order_newest_first(silver: DataFrame, slice_seconds: int = 60) -> DataFrame:
     """The whole series newest first with a gap-free ``position`` from 1.
 
-    A distributed global numbering: rows are range-partitioned and sorted on
-    the order keys, each row's index within its partition comes from
-    ``monotonically_increasing_id`` (consecutive inside a partition), and each
-    partition's offset is the running total of the partition sizes — a table
-    with one row per partition, small by construction.
+    Rows are numbered within slices of time.  Each slice starts after all later
+    ones, a running total over a table with one row per slice of the calendar.
     """
     order = [
         F.col("price_timestamp").desc(),
@@ -174,22 +171,12 @@ def order_newest_first(silver: DataFrame) -> DataFrame:
         F.col("btc_brl").desc_nulls_last(),
     ]
     cols = ["asset", "price_timestamp", "btc_usd", "btc_brl", "source", "collected_at"]
-    ranged = silver.select(*cols).repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.select(
-        *cols,
-        F.spark_partition_id().alias("_pid"),
-        F.monotonically_increasing_id().alias("_mid"),
-    )
-    local = tagged.withColumn("_idx", F.col("_mid") - (F.col("_pid").cast("long") * F.lit(1 << 33)))
-    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
-    numbered = local.join(F.broadcast(offsets), "_pid", "inner")
-    return numbered.select(
-        (F.col("_off") + F.col("_idx") + 1).cast("long").alias("position"), *cols
-    )
+    sliced = silver.select(*cols, floor_to("price_timestamp", slice_seconds).alias("_slice"))
+    later = Window.orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy("_slice").agg(F.count(F.lit(1)).alias("_n")).select("_slice", F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
+    numbered = sliced.withColumn("_place", place).join(starts, "_slice")
+    return numbered.select((F.col("_before") + F.col("_place")).cast("long").alias("position"), *cols)
 
 
 __all__ = [

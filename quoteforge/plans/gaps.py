@@ -10,7 +10,7 @@ from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.schemas import HISTORY_ENDPOINT
 from quoteforge.session import configure
 from quoteforge.sources.landed import read_landed
-from quoteforge.sources.lake import read_table
+from quoteforge.sources.lake import Lake, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,7 +39,7 @@ def silver_row_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def recovery_plan(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Per asset: whether recent data has a gap over four hours and what to backfill."""
-    return gaps.recovery_plan(_t(spark, folder, "silver_prices"), as_of_literal(as_of))
+    return gaps.recovery_plan(Lake(configure(spark), None, base=folder).table("silver_prices"), as_of_literal(as_of))
 
 
 def exact_gap_backfill(spark: SparkSession, folder: str, threshold_seconds: float = gaps.GAP_THRESHOLD_SECONDS) -> DataFrame:

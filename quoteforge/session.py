@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -40,7 +41,7 @@ def scratch_root(spark: SparkSession, label: str) -> str:
     """
     base = checkpoint_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; set it to shared storage "
                 "(or call SparkContext.setCheckpointDir) before running jobs"

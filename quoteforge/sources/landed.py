@@ -55,11 +55,6 @@ def scan_historical(landed: DataFrame) -> DataFrame:
     return envelope(landed.filter(F.col("endpoint") == HISTORY_ENDPOINT))
 
 
-def corrupt_lines(landed: DataFrame) -> DataFrame:
-    """Lines that did not parse as an envelope, with their text."""
-    return landed.filter(F.col(CORRUPT).isNotNull()).select(CORRUPT)
-
-
 def write_landed(df: DataFrame, path: str, files: int | None = None) -> None:
     """Write envelope rows as JSON Lines (used to land responses and in tests)."""
     out = df.select(*LANDED_COLUMNS)

@@ -139,14 +139,6 @@ def test_rollups_match_golden(built, granularity):
     assert got == want
 
 
-def test_all_rollups_single_pass_equals_each_rollup(built):
-    stacked = rollups.all_rollups(built)
-    for g in ("2h", "4h", "daily"):
-        one = {tuple(r) for r in rollups.rollup_at(built, g).collect()}
-        part = {tuple(r)[1:] for r in stacked.filter(stacked.granularity == g).collect()}
-        assert one == part
-
-
 def test_consecutive_gaps_of_golden_series(built):
     pairs = gaps.consecutive_gaps(built, as_of_literal("2026-04-27 02:00:00"))
     diffs = sorted(r.diff_seconds for r in pairs.collect())
