@@ -114,7 +114,7 @@ def train(docs: DataFrame, per_language: int = 1000, size: int = 1024, steps: in
         return model
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])[F.col("lang")]
-    rows = stored(labelled.filter(place < share).select("lang", "text").mapInArrow(_described(size), "lang string, features array<double>").coalesce(1))
+    rows = stored(labelled.filter(place < share).select("lang", "text").mapInArrow(_described(size), "lang string, features array<double>")).coalesce(4)
     rows = rows.withColumn("features", array_to_vector("features"))
 
     def machine(name: tuple[str, str | None], first: list[str], second: list[str]) -> None:
