@@ -59,7 +59,7 @@ def _runs(window: int, minimiser: int, buckets: int):
     """Map side: cut texts into packed runs of windows with one minimiser."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):
             words = split(batch.column("text"))
             if len(words.start) < window:
                 continue
@@ -142,7 +142,7 @@ def _repeats(window: int):
     return find
 
 
-def repeated_spans(docs: DataFrame, window: int = 20, minimiser: int = 3, buckets_per_partition: int = 16) -> DataFrame:
+def repeated_spans(docs: DataFrame, window: int = 20, minimiser: int = 3, buckets_per_partition: int = 8) -> DataFrame:
     """Word spans that repeat an earlier passage: ``doc_id``, ``start``, ``stop`` (exclusive), possibly overlapping."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
@@ -155,7 +155,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, minimiser: int = 3, bucket
 
 def _cut(with_text: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, size=4 << 20):
             texts, n_words, n_removed, digests = [], [], [], []
             for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
                 raw = (text or "").encode()
