@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
 from quoteforge.functions.time import as_of_literal, micros
-from quoteforge.jobs.ingest import _metrics, store_history
+from quoteforge.jobs.ingest import _metrics, new_history, store_history
 from quoteforge.jobs.layers import rebuild_layers
 from quoteforge.jobs.runlog import log_finish, log_start, utc_now
 from quoteforge.operators import gaps, ingest
@@ -66,7 +66,7 @@ def load_history(lake: Lake, landed: DataFrame, batch: str, job_name: str, windo
     job_batch = f"{batch}-{job_name}"
     log_start(lake, job_name, job_batch, now or utc_now())
     try:
-        new = ingest.new_history(landed, lake.table_before("raw_historical", job_batch), lake.table_before("quarantine", job_batch))
+        new = new_history(lake, landed, job_batch)
         judged = ingest.judge_history(new)
         if isinstance(window_days, int):
             judged = judged.withColumn("window_days", F.lit(window_days))
@@ -76,7 +76,7 @@ def load_history(lake: Lake, landed: DataFrame, batch: str, job_name: str, windo
         judged = judged.withColumn("loaded", ~F.col("is_valid") | F.coalesce(in_window, F.lit(False)))
         staged = lake.write_stage(f"{job_batch}/judged", judged)
         considered = staged.filter("loaded")
-        store_history(lake, considered, job_batch)
+        store_history(lake, considered, new, job_batch)
         log_finish(lake, job_name, job_batch, _metrics(considered, "usd_points"))
     except Exception as err:
         log_finish(lake, job_name, job_batch, None, f"{type(err).__name__}: {err}")

@@ -89,6 +89,19 @@ def new_history(landed: DataFrame, raw_historical: DataFrame, quarantine: DataFr
     return unstored(hist, stored_ids(raw_historical, quarantine))
 
 
+def with_waiting(new: DataFrame, waiting: DataFrame) -> DataFrame:
+    """New history responses, each with those that its request already had.
+
+    ``waiting`` holds the responses of requests that lacked a currency so far.  A new
+    response equal to one of them is a repeated delivery and is left out.
+    """
+    key = F.xxhash64(*LANDED_COLUMNS).alias("_key")
+    known = waiting.select("request_id", key)
+    fresh = new.select("*", key).join(known, ["request_id", "_key"], "left_anti").select(*LANDED_COLUMNS)
+    partners = waiting.join(fresh.select("request_id"), "request_id", "left_semi").select(*LANDED_COLUMNS)
+    return fresh.unionByName(partners)
+
+
 def destination(valid: Column, bronze: str) -> Column:
     return F.when(valid, F.lit(bronze)).otherwise(F.lit("quarantine"))
 

@@ -261,7 +261,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
     Adds ``usd_prices``/``brl_prices`` (JSON text of each series; ``[]`` when
     the response is missing or has no ``prices``; null when it is null or
     unparseable), ``payload`` (the combined ``{usd_prices, brl_prices, days}``
-    text), ``usd_points`` and the error struct fields.
+    text), ``usd_points``, ``is_complete`` (both responses are there) and the error fields.
     """
     # Each response is parsed once.  A missing response, a non-object response
     # or an object without ``prices`` gives an empty series; a null or
@@ -316,6 +316,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         payload.alias("payload"),
         err.alias("_e"),
         F.coalesce(F.size(J.as_array(F.col("_usd"))), F.lit(0)).alias("_n_usd"),
+        (F.col("has_usd") & F.col("has_brl")).alias("is_complete"),
     )
     judged = settle(judged, ["usd_prices", "brl_prices", "payload", "_e", "_n_usd"])
     return judged.select(
@@ -331,6 +332,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         F.col("_e.error_field").alias("error_field"),
         F.col("_e.error_index").alias("error_index"),
         F.when(F.col("_e").isNull(), F.col("_n_usd")).otherwise(F.lit(0)).cast("int").alias("usd_points"),
+        "is_complete",
     )
 
 

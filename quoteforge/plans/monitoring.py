@@ -5,24 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteforge.functions.time import as_of_literal
+from quoteforge.jobs.runlog import run_log
 from quoteforge.operators import monitoring
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.session import configure
-from quoteforge.sources.lake import read_table
+from quoteforge.sources.lake import Lake
 
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(configure(spark), folder, name)
+def _runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored run log and the runs that jobs have logged since."""
+    return run_log(Lake(configure(spark), folder))
+
+
+def _rejected(spark: SparkSession, folder: str) -> DataFrame:
+    return Lake(configure(spark), folder).table("quarantine")
 
 
 def recent_runs(spark: SparkSession, folder: str) -> DataFrame:
     """The latest 50 runs."""
-    return monitoring.recent_runs(_t(spark, folder, "pipeline_logs"))
+    return monitoring.recent_runs(_runs(spark, folder))
 
 
 def run_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Total, successful and failed runs among the latest 50."""
-    return monitoring.run_kpis(monitoring.recent_runs(_t(spark, folder, "pipeline_logs")))
+    return monitoring.run_kpis(monitoring.recent_runs(_runs(spark, folder)))
 
 
 def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,37 +38,37 @@ def run_success_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_label(spark: SparkSession, folder: str) -> DataFrame:
     """Display label of every run's status."""
-    return monitoring.status_labels(_t(spark, folder, "pipeline_logs"))
+    return monitoring.status_labels(_runs(spark, folder))
 
 
 def recent_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The latest 50 rejected payloads."""
-    return monitoring.recent_quarantine(_t(spark, folder, "quarantine"))
+    return monitoring.recent_quarantine(_rejected(spark, folder))
 
 
 def quarantine_kpi(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined payloads as listed on the monitoring page (at most 50)."""
-    return monitoring.quarantine_kpi(_t(spark, folder, "quarantine"))
+    return monitoring.quarantine_kpi(_rejected(spark, folder))
 
 
 def quarantine_by_error(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantined payloads per UTC day and normalized error message."""
-    return monitoring.quarantine_by_error(_t(spark, folder, "quarantine"))
+    return monitoring.quarantine_by_error(_rejected(spark, folder))
 
 
 def stale_runs(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, stale_after_seconds: int = monitoring.STALE_AFTER_SECONDS) -> DataFrame:
     """Runs that never finished and started long before ``as_of``."""
-    return monitoring.stale_runs(_t(spark, folder, "pipeline_logs"), as_of_literal(as_of), stale_after_seconds)
+    return monitoring.stale_runs(_runs(spark, folder), as_of_literal(as_of), stale_after_seconds)
 
 
 def run_durations(spark: SparkSession, folder: str) -> DataFrame:
     """Run time statistics per job, clock-skewed runs counted apart."""
-    return monitoring.run_durations(_t(spark, folder, "pipeline_logs"))
+    return monitoring.run_durations(_runs(spark, folder))
 
 
 def job_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per job and UTC day: runs by outcome and records processed and rejected."""
-    return monitoring.job_daily_summary(_t(spark, folder, "pipeline_logs"))
+    return monitoring.job_daily_summary(_runs(spark, folder))
 
 
 # Reference SQL (DuckDB, tables as views under their names).

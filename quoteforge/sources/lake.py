@@ -14,6 +14,9 @@ Layout columns, left out of query results:
   time), so a refresh rewrites only the days it touched;
 * bronze history rows also keep the first and last event time of their points
   (``first_event``, ``last_event``) so refreshes prune on event time.
+
+The root has the same layout as any store folder (``<root>/<name>.parquet``), so
+every query can be run on what the jobs have written.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quoteforge.functions.time import utc_date
 from quoteforge.schemas import TABLES
@@ -29,6 +33,8 @@ APPEND_ONLY = ("raw_realtime", "raw_historical", "quarantine", "run_events", "po
 REPLACED = ("silver_prices", "prices_aggregated_2h", "prices_aggregated_4h", "prices_aggregated_daily")
 EVENT_DATE = "event_date"
 BATCH = "batch"
+# Rejections that stand only until the missing currency of the request lands.
+OPEN_QUARANTINE = "open_quarantine"
 
 
 def batch_label(batch: str) -> str:
@@ -40,7 +46,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     if name in TABLES:
-        return spark.read.schema(TABLES[name]).parquet(path)
+        return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
     return spark.read.parquet(path)
 
 
@@ -49,12 +55,14 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/") if root else None
         self.base = base.rstrip("/") if base else None
+        if self.base == self.root:
+            self.base = None
 
     # paths -----------------------------------------------------------------
     def path(self, name: str) -> str | None:
         if self.root is None:
             return None
-        return f"{self.root}/{name}"
+        return f"{self.root}/{name}.parquet"
 
     def base_path(self, name: str) -> str | None:
         return f"{self.base}/{name}.parquet" if self.base else None
@@ -80,11 +88,12 @@ class Lake:
         columns (for partition pruning); base rows get them as nulls.
         """
         columns = [f.name for f in TABLES[name].fields] if name in TABLES else None
-        written = self._try_read(self.path(name))
+        written = self._try_read(self.path(name), None if layout else TABLES.get(name))
         found = self._try_read(self.base_path(name), TABLES.get(name))
         if name in REPLACED and written is not None:
             found = None
-        parts = [df for df in (found, written) if df is not None]
+        still_open = self._try_read(self.path(OPEN_QUARANTINE), TABLES[name]) if name == "quarantine" else None
+        parts = [df for df in (found, written, still_open) if df is not None]
         if not parts:
             return None
         if columns is None:
@@ -106,24 +115,27 @@ class Lake:
             return self.spark.createDataFrame([], TABLES[name])
         return df
 
-    def table_before(self, name: str, batch: str) -> DataFrame:
+    def table_before(self, name: str, batch: str | None, schema: T.StructType | None = None) -> DataFrame:
         """An append-only table without the rows of batch ``batch`` (nor its sub-batches).
 
         A job judging what is new compares against this, so a replayed batch
         sees the same stored rows as its first attempt and rewrites the same output.
+        Without a batch, all final rows are returned.
         """
-        columns = [f.name for f in TABLES[name].fields]
-        base = self._try_read(self.base_path(name), TABLES.get(name))
+        schema = schema or TABLES[name]
+        columns = schema.names
+        base = self._try_read(self.base_path(name), schema)
         written = self._try_read(self.path(name))
         parts = []
         if base is not None:
             parts.append(base.select(*columns))
         if written is not None:
-            label = batch_label(batch)
-            keep = ~(F.col(BATCH) == F.lit(label)) & ~F.col(BATCH).startswith(f"{label}-")
-            parts.append(written.filter(keep).select(*columns))
+            if batch is not None:
+                label = batch_label(batch)
+                written = written.filter(~(F.col(BATCH) == F.lit(label)) & ~F.col(BATCH).startswith(f"{label}-"))
+            parts.append(written.select(*columns))
         if not parts:
-            return self.spark.createDataFrame([], TABLES[name])
+            return self.spark.createDataFrame([], schema)
         out = parts[0]
         for df in parts[1:]:
             out = out.unionByName(df)
@@ -158,6 +170,10 @@ class Lake:
             .parquet(self.path(name))
         )
 
+    def replace_open_quarantine(self, df: DataFrame) -> None:
+        """Replace the rejections that may still be lifted."""
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(OPEN_QUARANTINE))
+
     @staticmethod
     def _by_time(df: DataFrame, time_col: str) -> DataFrame:
         """Rebalance on the event day before a date-partitioned write.
@@ -212,9 +228,21 @@ class Lake:
         return self.write_stage(name, build())
 
 
-def init_layers(lake: Lake) -> dict[str, str]:
-    """Name the folder of every layer table; folders appear on first write.
+def init_layers(lake: Lake) -> list[str]:
+    """Create each layer table that does not exist yet, without rows; returns their names.
 
-    Idempotent: nothing is created or removed.  Returns table -> path.
+    The new tables have their layout columns, so reading works the same before
+    and after the first write.  Tables that exist keep their rows.
     """
-    return {name: lake.path(name) for name in TABLES}
+    created = []
+    for name, schema in TABLES.items():
+        if lake.exists(name) or lake.read_base(name) is not None:
+            continue
+        layout = [T.StructField(BATCH, T.StringType())] if name in APPEND_ONLY else []
+        if name in REPLACED:
+            layout = [T.StructField(EVENT_DATE, T.DateType())]
+        if name == "raw_historical":
+            layout = [T.StructField("first_event", T.TimestampType()), T.StructField("last_event", T.TimestampType()), *layout]
+        lake.spark.createDataFrame([], T.StructType([*schema.fields, *layout])).write.parquet(lake.path(name))
+        created.append(name)
+    return created

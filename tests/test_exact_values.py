@@ -64,7 +64,7 @@ def test_broken_lines_are_rejected_once(spark, scratch):
     spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/landed")
     for batch in ("1", "2"):
         runs.ingest_realtime(spark, f"{scratch}/none", root=f"{scratch}/lake", batch=batch, landed=f"{scratch}/landed", fmt="json")
-    assert [r.id for r in spark.read.parquet(f"{scratch}/lake/raw_realtime").collect()] == [1]
-    rejected = spark.read.parquet(f"{scratch}/lake/quarantine")
+    assert [r.id for r in spark.read.parquet(f"{scratch}/lake/raw_realtime.parquet").collect()] == [1]
+    rejected = spark.read.parquet(f"{scratch}/lake/quarantine.parquet")
     assert sorted(r.rejected_payload for r in rejected.collect()) == sorted(lines[1:])
     assert all(r.error_message.startswith("malformed_json") for r in rejected.collect())
