@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from quoteforge.functions import json as J
 from quoteforge.functions.time import as_of_literal, micros
-from quoteforge.jobs.ingest import _metrics, new_history, store_history
+from quoteforge.jobs.ingest import metrics, new_history, store_history
 from quoteforge.jobs.layers import rebuild_layers
 from quoteforge.jobs.runlog import log_finish, log_start, utc_now
 from quoteforge.operators import gaps, ingest
@@ -50,7 +50,7 @@ def last_usd_point(usd_prices: Column) -> Column:
     return F.array_max(event_times(J.as_array(J.parse(usd_prices))))
 
 
-def _cutoff(as_of: Column, days: Column) -> Column:
+def cutoff(as_of: Column, days: Column) -> Column:
     return F.timestamp_micros(micros(as_of) - days.cast("long") * F.lit(86_400_000_000))
 
 
@@ -72,12 +72,12 @@ def load_history(lake: Lake, landed: DataFrame, batch: str, job_name: str, windo
             judged = judged.withColumn("window_days", F.lit(window_days))
         else:
             judged = judged.join(window_days.select("asset", F.col("days").alias("window_days")), "asset", "inner")
-        in_window = last_usd_point(F.col("usd_prices")) >= _cutoff(as_of, F.col("window_days"))
+        in_window = last_usd_point(F.col("usd_prices")) >= cutoff(as_of, F.col("window_days"))
         judged = judged.withColumn("loaded", ~F.col("is_valid") | F.coalesce(in_window, F.lit(False)))
         staged = lake.write_stage(f"{job_batch}/judged", judged)
         considered = staged.filter("loaded")
         store_history(lake, considered, new, job_batch)
-        log_finish(lake, job_name, job_batch, _metrics(considered, "usd_points"))
+        log_finish(lake, job_name, job_batch, metrics(considered, "usd_points"))
     except Exception as err:
         log_finish(lake, job_name, job_batch, None, f"{type(err).__name__}: {err}")
         raise
@@ -135,11 +135,6 @@ def recover_until_healthy(lake: Lake, landed: DataFrame, batch: str, as_of: str
     while True:
         round_no += 1
         result = auto_recover(lake, landed, f"{batch}-r{round_no}", as_of, now)
-        summary = result.agg(
-            F.coalesce(F.sum("requests_loaded"), F.lit(0)).alias("loaded"),
-            F.count_if(F.col("backfill_days").isNotNull()).alias("needing"),
-        ).first()
-        if summary["loaded"] == 0:
-            break
-    final = gaps.recovery_plan(lake.table("silver_prices"), when)
-    return final.withColumn("rounds", F.lit(round_no))
+        final = lake.write_stage(f"{batch}-r{round_no}-after", gaps.recovery_plan(lake.table("silver_prices"), when))
+        if final.filter("backfill_days is not null").isEmpty() or result.filter("requests_loaded > 0").isEmpty():
+            return final.withColumn("rounds", F.lit(round_no))

@@ -98,6 +98,24 @@ def log_finish(lake: Lake, job_name: str, batch: str, metrics: DataFrame | None,
     lake.append(EVENTS, row, f"{job_name}-{batch}-finish")
 
 
+def log_runs(lake: Lake, figures: DataFrame, batch: str) -> None:
+    """Log many finished runs at once: ``run_at, job_name, status, records_processed, records_failed_quality``."""
+    digest = F.sha2(F.concat_ws("|", "job_name", F.lit(batch), F.col("run_at").cast("string")), 256)
+    failed = F.when(F.col("status") == "FAILURE", F.concat(F.col("records_failed_quality").cast("string"), F.lit(" payload(s) quarantined")))
+    runs = figures.select(
+        F.conv(F.substring(digest, 1, 15), 16, 10).cast("long").alias("id"),
+        F.explode(F.array(F.lit("start"), F.lit("finish"))).alias("event"),
+        "job_name",
+        F.col("run_at").alias("started_at"),
+        F.col("run_at").alias("finished_at"),
+        "status",
+        F.col("records_processed").cast("int").alias("records_processed"),
+        F.col("records_failed_quality").cast("int").alias("records_failed_quality"),
+        failed.alias("error_message"),
+    )
+    lake.append(EVENTS, runs, f"{batch}-runs")
+
+
 def run_log(lake: Lake) -> DataFrame:
     """``pipeline_logs``: the base log plus the latest state of every logged run."""
     base = lake.read("pipeline_logs")

@@ -11,15 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
+from quoteforge.functions.time import as_of_literal
 from quoteforge.jobs import ingest as ingest_jobs
-from quoteforge.jobs import layers, recovery
+from quoteforge.jobs import layers, recovery, schedule
 from quoteforge.jobs.runlog import run_log
-from quoteforge.operators import checks
+from quoteforge.operators import arrivals, checks
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.session import configure, scratch_root
 from quoteforge.sources.landed import read_landed
-from quoteforge.sources.lake import Lake
+from quoteforge.sources.lake import Lake, read_table
 
 
 def open_lake(spark: SparkSession, folder: str, root: str | None, label: str) -> Lake:
@@ -80,6 +80,33 @@ def positive_price_check(spark: SparkSession, folder: str, root: str | None = No
     return found
 
 
+def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "response_arrivals")
+
+
+def replay_schedule(spark: SparkSession, folder: str, root: str | None = None, batch: str = "replay") -> DataFrame:
+    """Ingest the arrival log as the five-minute schedule would have; returns the run log of every run."""
+    return schedule.replay(open_lake(spark, folder, root, "replay"), _arrivals(spark, folder), batch)[2]
+
+
+def quarantine_reopen(spark: SparkSession, folder: str, root: str | None = None, batch: str = "replay") -> DataFrame:
+    """Ingest the arrival log; returns the history requests reopened when their second currency arrived."""
+    _, history, _ = schedule.replay(open_lake(spark, folder, root, "reopen"), _arrivals(spark, folder), batch)
+    return arrivals.reopened(history)
+
+
+def ingest_to_serving(spark: SparkSession, folder: str, root: str | None = None, batch: str = "cycle") -> DataFrame:
+    """One full cycle from arrived responses to each asset's latest quote and day range."""
+    return schedule.serve_cycle(open_lake(spark, folder, root, "cycle"), _arrivals(spark, folder), batch)
+
+
+def load_history(spark: SparkSession, folder: str, root: str | None = None, days: int = 7, as_of: str = DEFAULT_AS_OF,
+                 batch: str = "load") -> DataFrame:
+    """Bring arrived histories of the last ``days`` into bronze without a rebuild; returns where each request went."""
+    lake = open_lake(spark, folder, root, "load-history")
+    return schedule.load_arrived_history(lake, _arrivals(spark, folder), batch, days, as_of_literal(as_of))
+
+
 def pipeline_logs(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The run log of a store: base rows plus the latest state of logged runs."""
     lake = open_lake(spark, folder, root, "logs")
@@ -94,6 +121,10 @@ __all__ = [
     "auto_recover",
     "recover_until_healthy",
     "positive_price_check",
+    "replay_schedule",
+    "quarantine_reopen",
+    "ingest_to_serving",
+    "load_history",
     "pipeline_logs",
 ]
 

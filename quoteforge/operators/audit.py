@@ -64,35 +64,35 @@ def event_times(items: Column) -> Column:
     return F.filter(F.transform(ms, epoch_ms_to_timestamp), lambda t: t.isNotNull())
 
 
-def history_event_span(raw_historical: DataFrame) -> DataFrame:
-    """First and last event time and point counts of each stored history payload.
+def _with_points(rows: DataFrame) -> DataFrame:
+    """History rows plus the first and last event time of their points and the points of each currency.
 
     Computed per row with array functions: no explode, no shuffle.
     """
-    d = raw_historical.select("id", "asset", "payload").select(
-        "id", "asset", J.as_object(J.parse("payload")).alias("_root")
-    )
-    d = d.select(
-        "id",
-        "asset",
-        J.as_array(J.member(F.col("_root"), "usd_prices")).alias("_ui"),
-        J.as_array(J.member(F.col("_root"), "brl_prices")).alias("_bi"),
-    )
-    df = settle(d.select("id", "asset", event_times(F.col("_ui")).alias("u"), event_times(F.col("_bi")).alias("b")), ["u", "b"])
-    u_n = F.coalesce(F.size("u"), F.lit(0))
-    b_n = F.coalesce(F.size("b"), F.lit(0))
-    first = F.least(F.array_min("u"), F.array_min("b"))
-    last = F.greatest(F.array_max("u"), F.array_max("b"))
-    return df.select(
-        "id",
-        "asset",
-        first.alias("first_event"),
-        last.alias("last_event"),
-        u_n.cast("int").alias("usd_points"),
-        b_n.cast("int").alias("brl_points"),
+    own = rows.columns
+    d = rows.select("*", J.as_object(J.parse("payload")).alias("_root"))
+    for side in ("usd", "brl"):
+        d = d.withColumn(f"_{side}_items", J.as_array(J.member(F.col("_root"), f"{side}_prices")))
+    d = settle(d.select(*own, event_times(F.col("_usd_items")).alias("_u"), event_times(F.col("_brl_items")).alias("_b")), ["_u", "_b"])
+    return d.select(
+        *own,
+        F.least(F.array_min("_u"), F.array_min("_b")).alias("first_event"),
+        F.greatest(F.array_max("_u"), F.array_max("_b")).alias("last_event"),
+        F.coalesce(F.size("_u"), F.lit(0)).cast("int").alias("usd_points"),
+        F.coalesce(F.size("_b"), F.lit(0)).cast("int").alias("brl_points"),
     )
 
 
+def with_event_span(rows: DataFrame) -> DataFrame:
+    """History rows plus ``first_event`` and ``last_event``, the time span of their points."""
+    return _with_points(rows).drop("usd_points", "brl_points")
+
+
+def history_event_span(raw_historical: DataFrame) -> DataFrame:
+    """First and last event time and point counts of each stored history payload."""
+    return _with_points(raw_historical.select("id", "asset", "payload")).drop("payload")
+
+
 def history_revisions(points: DataFrame) -> DataFrame:
     """History USD points reported by several payloads with different prices."""
     usd = points.filter((F.col("currency") == "usd") & F.col("price").isNotNull())
@@ -131,8 +131,8 @@ def realtime_backfill_divergence(
 
     An as-of join made an equi-join: history points are first reduced to the
     best point per (asset, timestamp), then both sides are keyed by
-    ``window_seconds`` buckets; a quote looks in its own bucket and the one
-    before, which hold every point of ``[t - window, t]``.
+    ``window_seconds`` buckets.  A point counts in its own bucket and the next
+    one, so a quote finds every point of ``[t - window, t]`` in its own.
     """
     w_us = window_seconds * 1_000_000
     quotes = extract_realtime(raw_realtime).filter(F.col("btc_usd") > 0).select(
@@ -140,14 +140,14 @@ def realtime_backfill_divergence(
     )
     pts = explode_history(raw_historical).filter((F.col("currency") == "usd") & (F.col("price") > 0))
     best = pts.groupBy("asset", "price_timestamp").agg(F.max(F.struct("collected_at", "id", "pos", "price")).alias("p"))
+    bucket = F.floor(micros("price_timestamp") / F.lit(w_us))
     hist = best.select(
         "asset",
         F.col("price_timestamp").alias("history_timestamp"),
         F.col("p.price").alias("history_usd"),
-        F.floor(micros("price_timestamp") / F.lit(w_us)).alias("_b"),
+        F.explode(F.array(bucket, bucket + 1)).alias("_b"),
     )
-    qb = F.floor(micros("price_timestamp") / F.lit(w_us))
-    q = quotes.select("*", F.explode(F.array(qb, qb - 1)).alias("_b"))
+    q = quotes.withColumn("_b", bucket)
     j = q.join(hist, ["asset", "_b"], "inner").filter(
         (F.col("history_timestamp") <= F.col("price_timestamp"))
         & (seconds_between("history_timestamp", "price_timestamp") <= F.lit(float(window_seconds)))

@@ -66,3 +66,20 @@ def rollup(silver: DataFrame, width_seconds: int) -> DataFrame:
 def rollup_at(silver: DataFrame, granularity: str) -> DataFrame:
     """Rollup at ``'2h'``, ``'4h'`` or ``'daily'``."""
     return rollup(silver, width_of(granularity))
+
+
+def rollup_lineage(origins: DataFrame) -> DataFrame:
+    """Which stored payloads supplied the prices of each bucket, and for how many of its rows.
+
+    ``origins`` is ``silver.price_origins``.  Rows are first counted in the finest buckets,
+    which the coarser ones consist of, so only these counts are multiplied by granularity.
+    """
+    finest = min(width for _, width in GRANULARITIES.values())
+    sides = F.array(*[F.struct(F.col(f"{side}_id").alias("bronze_id"), *[F.lit(int(side == x)).alias(f"{x}_rows") for x in ("usd", "brl")]) for side in ("usd", "brl")])
+    payload = ["asset", "bronze_table", "bronze_id"]
+    parts = origins.select("asset", "bronze_table", floor_to("price_timestamp", finest).alias("at"), F.inline(sides))
+    counts = parts.groupBy(*payload, "at").agg(F.sum("usd_rows").alias("usd_rows"), F.sum("brl_rows").alias("brl_rows"))
+    buckets = F.array(*[F.struct(F.lit(name).alias("granularity"), floor_to("at", width).alias("interval_timestamp")) for name, (_, width) in GRANULARITIES.items()])
+    spread = counts.select(*payload, "usd_rows", "brl_rows", F.inline(buckets))
+    totals = spread.groupBy("granularity", "interval_timestamp", *payload).agg(F.sum("usd_rows").alias("usd_rows"), F.sum("brl_rows").alias("brl_rows"))
+    return totals.select("granularity", "asset", "interval_timestamp", "bronze_table", "bronze_id", "usd_rows", "brl_rows")

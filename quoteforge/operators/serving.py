@@ -190,3 +190,40 @@ __all__ = [
     "resolution_by_age",
     "order_newest_first",
 ]
+
+
+def asset_risk_report(series: DataFrame) -> DataFrame:
+    """Return, volatility and greatest fall of each asset over its daily closing prices.
+
+    ``series`` has one row per asset and timestamp.  A day's close is its last USD price;
+    days without rows have none.  Volatility is the sample standard deviation of the
+    logarithms of successive closes' ratios.  Windows run over daily closes, of which an
+    asset has at most one per day of the calendar.
+    """
+    closes = series.groupBy("asset", utc_day("price_timestamp").alias("day")).agg(
+        F.max_by("btc_usd", "price_timestamp").cast("double").alias("close")
+    )
+    by_day = Window.partitionBy("asset").orderBy("day")
+    ratio = F.log(F.col("close") / F.lag("close").over(by_day))
+    fall = 1 - F.col("close") / F.max("close").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    daily = closes.select("asset", "day", "close", ratio.alias("step"), fall.alias("fall"))
+    return daily.groupBy("asset").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count("*").alias("closes"),
+        (F.max_by("close", "day") / F.min_by("close", "day") - 1).alias("total_return"),
+        F.stddev_samp("step").alias("volatility"),
+        F.max("fall").alias("max_drawdown"),
+    )
+
+
+def latest_with_day_range(silver: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each asset's newest quote with the high, low and row count of its day, from the daily rollup."""
+    day = daily.select(
+        "asset",
+        F.col("interval_timestamp").alias("_day"),
+        F.col("max_btc_usd").alias("day_high"),
+        F.col("min_btc_usd").alias("day_low"),
+        F.col("records_count").alias("day_rows"),
+    )
+    return latest_quote(silver).withColumn("_day", utc_day("price_timestamp")).join(day, ["asset", "_day"], "left").drop("_day")

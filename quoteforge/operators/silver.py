@@ -9,7 +9,7 @@ history; then higher id; then later array position; then the BRL side's
 collection time, id and position, all descending.  Invalid prices are dropped
 before choosing, so a newer bad row never hides an older good one.
 
-Plan shape: one hash aggregate keyed by ``(asset, price_timestamp)`` reduces
+Plan shape: one aggregate keyed by ``(asset, price_timestamp)`` reduces
 spot rows and each currency's history points to their best candidate side by
 side, and the pair is formed after the reduction.  Because the winner of the
 joined pairs is the best USD point combined with the best BRL point, this
@@ -183,10 +183,10 @@ def history_candidates(raw_historical: DataFrame) -> DataFrame:
     )
 
 
-def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | None) -> DataFrame:
-    """The silver series from bronze spot quotes and price histories.
+def winners(raw_realtime: DataFrame | None, raw_historical: DataFrame | None) -> DataFrame:
+    """The winning candidate ``w`` of each asset and timestamp.
 
-    One hash aggregate keyed by ``(asset, price_timestamp)`` keeps, side by
+    One aggregate keyed by ``(asset, price_timestamp)`` keeps, side by
     side, the best spot candidate, the best USD point and the best BRL point
     (partial aggregation before the shuffle).  The best pair of a timestamp is
     its best USD point with its best BRL point, so pairing after the reduction
@@ -217,8 +217,12 @@ def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | Non
         pair = _candidate(k, usd["price"], brl["price"], HISTORY_SOURCE, usd["collected_at"])
         chosen.append(F.when(usd.isNotNull() & brl.isNotNull(), pair))
     w = chosen[0] if len(chosen) == 1 else F.greatest(*chosen)
-    won = best.select(*KEYS, w.alias("w")).filter(F.col("w").isNotNull())
-    return won.select(
+    return best.select(*KEYS, w.alias("w")).filter(F.col("w").isNotNull())
+
+
+def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | None) -> DataFrame:
+    """The silver series from bronze spot quotes and price histories."""
+    return winners(raw_realtime, raw_historical).select(
         *KEYS,
         F.col("w.btc_usd").cast(PRICE).alias("btc_usd"),
         F.col("w.btc_brl").cast(PRICE).alias("btc_brl"),
@@ -228,6 +232,20 @@ def build_silver(raw_realtime: DataFrame | None, raw_historical: DataFrame | Non
     ).select(*SILVER_COLUMNS)
 
 
+def price_origins(raw_realtime: DataFrame | None, raw_historical: DataFrame | None) -> DataFrame:
+    """The silver series' keys with the payloads behind them: ``bronze_table``, ``usd_id`` and ``brl_id``.
+
+    A spot row has both prices from one payload; a history row may have them from two.
+    """
+    spot = F.col("w.source") == SPOT_SOURCE
+    return winners(raw_realtime, raw_historical).select(
+        *KEYS,
+        F.when(spot, "raw_realtime").otherwise("raw_historical").alias("bronze_table"),
+        F.col("w.k.k_id").alias("usd_id"),
+        F.when(spot, F.col("w.k.k_id")).otherwise(F.col("w.k.k_brl_id")).alias("brl_id"),
+    )
+
+
 # --- repairs on a stored silver series -----------------------------------------------------------
 
 
@@ -281,3 +299,19 @@ def duplicate_losers(silver: DataFrame) -> DataFrame:
     return ranked.filter(F.col("rank") >= 2).select(
         "asset", "price_timestamp", "rank", "btc_usd", "btc_brl", "source", "collected_at"
     )
+
+
+def rebuild_diff(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Points that a rebuild would add, remove or give another price.
+
+    Stored rows are deduplicated first; those without two positive prices count as absent.
+    """
+    old = dedup_latest(stored).select(*KEYS, F.col("btc_usd").alias("old_btc_usd"), F.col("btc_brl").alias("old_btc_brl"))
+    new = rebuilt.select(*KEYS, F.col("btc_usd").alias("new_btc_usd"), F.col("btc_brl").alias("new_btc_brl"))
+    change = (
+        F.when(F.col("old_btc_usd").isNull(), "added")
+        .when(F.col("new_btc_usd").isNull(), "removed")
+        .when((F.col("old_btc_usd") != F.col("new_btc_usd")) | (F.col("old_btc_brl") != F.col("new_btc_brl")), "changed")
+    )
+    both = old.join(new, KEYS, "full").withColumn("change", change).filter("change is not null")
+    return both.select(*KEYS, "change", "old_btc_usd", "old_btc_brl", "new_btc_usd", "new_btc_brl")

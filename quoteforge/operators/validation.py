@@ -255,13 +255,14 @@ def pair_currency_responses(history: DataFrame) -> DataFrame:
     )
 
 
-def judge_history_requests(paired: DataFrame) -> DataFrame:
+def judge_history_requests(paired: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Validate paired history requests and build the payload bronze stores.
 
     Adds ``usd_prices``/``brl_prices`` (JSON text of each series; ``[]`` when
     the response is missing or has no ``prices``; null when it is null or
     unparseable), ``payload`` (the combined ``{usd_prices, brl_prices, days}``
     text), ``usd_points``, ``is_complete`` (both responses are there) and the error fields.
+    Columns of ``paired`` named in ``also`` are kept.
     """
     # Each response is parsed once.  A missing response, a non-object response
     # or an object without ``prices`` gives an empty series; a null or
@@ -317,6 +318,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         err.alias("_e"),
         F.coalesce(F.size(J.as_array(F.col("_usd"))), F.lit(0)).alias("_n_usd"),
         (F.col("has_usd") & F.col("has_brl")).alias("is_complete"),
+        *also,
     )
     judged = settle(judged, ["usd_prices", "brl_prices", "payload", "_e", "_n_usd"])
     return judged.select(
@@ -333,6 +335,7 @@ def judge_history_requests(paired: DataFrame) -> DataFrame:
         F.col("_e.error_index").alias("error_index"),
         F.when(F.col("_e").isNull(), F.col("_n_usd")).otherwise(F.lit(0)).cast("int").alias("usd_points"),
         "is_complete",
+        *also,
     )
 
 

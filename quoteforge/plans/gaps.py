@@ -84,3 +84,14 @@ SELECT asset, price_timestamp, next_timestamp,
        (epoch_us(next_timestamp) - epoch_us(price_timestamp)) / 1000000.0 AS diff_seconds
 FROM p WHERE next_timestamp IS NOT NULL
 """
+
+EXACT_GAP_BACKFILL_SQL = f"""
+WITH gaps AS ({LONG_GAPS_SQL}), windows AS (
+  SELECT request_id, asset, min(collected_at - to_days(days)) AS window_start, max(collected_at) AS window_end
+  FROM landed_responses WHERE endpoint = 'market_chart' AND days IS NOT NULL GROUP BY ALL
+)
+SELECT asset, gap_start, gap_end, request_id,
+       (epoch_us(least(gap_end, window_end)) - epoch_us(greatest(gap_start, window_start))) / 1000000.0 AS overlap_seconds
+FROM gaps JOIN windows USING (asset)
+WHERE least(gap_end, window_end) > greatest(gap_start, window_start)
+"""

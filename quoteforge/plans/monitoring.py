@@ -135,3 +135,8 @@ SELECT job_name, make_timestamptz((epoch_us(started_at) // 86400000000) * 864000
        CAST(coalesce(sum(records_failed_quality), 0) AS BIGINT) AS records_failed_quality
 FROM pipeline_logs GROUP BY ALL
 """
+
+RUN_SUCCESS_RATE_SQL = """
+SELECT avg(CASE WHEN status = 'SUCCESS' THEN 1.0 ELSE 0.0 END) AS success_rate
+FROM (SELECT * FROM pipeline_logs ORDER BY started_at DESC, id DESC LIMIT 50)
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quoteforge.functions.time import as_of_literal
-from quoteforge.operators import checks, rollups, serving
+from quoteforge.operators import arrivals, checks, rollups, serving, silver
+from quoteforge.operators.ingest import stored_ids
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.schemas import GRANULARITIES
 from quoteforge.session import configure
@@ -57,6 +58,20 @@ def rollup_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return checks.rollup_consistency(_stored_rollups(spark, folder))
 
 
+def rollup_lineage(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored payloads behind each rollup bucket that a rebuild makes."""
+    return rollups.rollup_lineage(silver.price_origins(_t(spark, folder, "raw_realtime"), _t(spark, folder, "raw_historical")))
+
+
+def rollup_refresh_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Per rollup table, the days that newly arrived responses touch, and what refreshing them replaces."""
+    log = _t(spark, folder, "response_arrivals")
+    known = stored_ids(*[_t(spark, folder, name) for name in ("raw_realtime", "raw_historical", "quarantine")])
+    spot = arrivals.judge_spot_arrivals(log, known)
+    history = arrivals.judge_history_arrivals(arrivals.history_responses(log, known))
+    return arrivals.rollup_refresh_cost(spot, history, _stored_rollups(spark, folder))
+
+
 # Reference SQL (DuckDB, tables as views under their names).  Averages use
 # exact integer arithmetic in units of 1e-12 so rounding is half away from zero
 # on the exact value, as in the Spark plan.
@@ -103,3 +118,27 @@ SELECT '4h', r.* FROM prices_aggregated_4h r, c
 UNION ALL
 SELECT 'daily', r.* FROM prices_aggregated_daily r, c WHERE interval_timestamp < d - INTERVAL 30 DAY
 """
+
+VOLATILITY_ENVELOPE_SQL = """
+WITH recent AS (
+  SELECT *, row_number() OVER (ORDER BY interval_timestamp DESC) AS r, count(*) OVER () AS n
+  FROM (SELECT * FROM prices_aggregated_2h WHERE asset = 'orecoin' ORDER BY interval_timestamp DESC LIMIT 500)
+)
+SELECT CAST(r AS INTEGER) AS position, 'max' AS side, interval_timestamp, max_btc_usd AS price FROM recent
+UNION ALL SELECT CAST(2 * n + 1 - r AS INTEGER), 'min', interval_timestamp, min_btc_usd FROM recent
+"""
+
+ROLLUP_CONSISTENCY_SQL = """
+WITH fine AS (
+  SELECT granularity, asset, make_timestamptz((epoch_us(interval_timestamp) // width) * width) AS interval_timestamp,
+         CAST(sum(records_count) AS BIGINT) AS fine_count, max(max_btc_usd) AS fine_max, min(min_btc_usd) AS fine_min
+  FROM prices_aggregated_2h, (VALUES ('4h', 14400000000), ('daily', 86400000000)) AS g(granularity, width)
+  GROUP BY ALL
+), coarse AS (
+  SELECT '4h' AS granularity, * FROM prices_aggregated_4h UNION ALL SELECT 'daily', * FROM prices_aggregated_daily
+)
+SELECT granularity, asset, interval_timestamp, fine_count, c.records_count AS coarse_count,
+       fine_max, c.max_btc_usd AS coarse_max, fine_min, c.min_btc_usd AS coarse_min
+FROM fine FULL JOIN coarse c USING (granularity, asset, interval_timestamp)
+WHERE fine_count IS DISTINCT FROM c.records_count OR fine_max IS DISTINCT FROM c.max_btc_usd OR fine_min IS DISTINCT FROM c.min_btc_usd
+"""

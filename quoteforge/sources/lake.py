@@ -10,6 +10,8 @@ Layout columns, left out of query results:
 
 * appended tables are partitioned by ``batch``: replaying a batch overwrites
   its own partition, so a retried write never adds a second copy;
+* bronze spot quotes are also partitioned by ``collected_date`` (UTC), so a refresh
+  of some days reads only the quotes of these days;
 * silver and rollups are partitioned by ``event_date`` (UTC day of the event
   time), so a refresh rewrites only the days it touched;
 * bronze history rows also keep the first and last event time of their points
@@ -27,12 +29,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quoteforge.functions.time import utc_date
-from quoteforge.schemas import TABLES
+from quoteforge.schemas import LAYERS, TABLES
 
 APPEND_ONLY = ("raw_realtime", "raw_historical", "quarantine", "run_events", "positive_price_quarantine")
+BASE_TABLES = ("raw_realtime", "raw_historical", "quarantine", "pipeline_logs")
 REPLACED = ("silver_prices", "prices_aggregated_2h", "prices_aggregated_4h", "prices_aggregated_daily")
 EVENT_DATE = "event_date"
 BATCH = "batch"
+COLLECTED_DATE = "collected_date"
 # Rejections that stand only until the missing currency of the request lands.
 OPEN_QUARANTINE = "open_quarantine"
 
@@ -45,6 +49,8 @@ def batch_label(batch: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<folder>/<name>.parquet`` with its fixed schema."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
+    if name in REPLACED:
+        return Lake(spark, folder).table(name)
     if name in TABLES:
         return spark.read.schema(TABLES[name]).parquet(path).select(*TABLES[name].names)
     return spark.read.parquet(path)
@@ -162,13 +168,11 @@ class Lake:
     # writes ----------------------------------------------------------------
     def append(self, name: str, df: DataFrame, batch: str) -> None:
         """Append rows as batch ``batch``; writing the same batch again replaces it."""
-        (
-            df.withColumn(BATCH, F.lit(batch_label(batch)))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(self.path(name))
-        )
+        rows, layout = df.withColumn(BATCH, F.lit(batch_label(batch))), [BATCH]
+        if name == "raw_realtime":
+            rows = rows.withColumn(COLLECTED_DATE, utc_date("collected_at")).hint("rebalance", COLLECTED_DATE)
+            layout = [BATCH, COLLECTED_DATE]
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*layout).parquet(self.path(name))
 
     def replace_open_quarantine(self, df: DataFrame) -> None:
         """Replace the rejections that may still be lifted."""
@@ -229,20 +233,38 @@ class Lake:
 
 
 def init_layers(lake: Lake) -> list[str]:
-    """Create each layer table that does not exist yet, without rows; returns their names.
+    """Create each base table that does not exist yet, without rows; returns their names.
 
     The new tables have their layout columns, so reading works the same before
-    and after the first write.  Tables that exist keep their rows.
+    and after the first write.  Tables that exist keep their rows.  Silver and the rollups
+    are made by the first rebuild; until then they read as empty.
     """
     created = []
-    for name, schema in TABLES.items():
+    for name in BASE_TABLES:
+        schema = TABLES[name]
         if lake.exists(name) or lake.read_base(name) is not None:
             continue
         layout = [T.StructField(BATCH, T.StringType())] if name in APPEND_ONLY else []
-        if name in REPLACED:
-            layout = [T.StructField(EVENT_DATE, T.DateType())]
+        if name == "raw_realtime":
+            layout.append(T.StructField(COLLECTED_DATE, T.DateType()))
         if name == "raw_historical":
             layout = [T.StructField("first_event", T.TimestampType()), T.StructField("last_event", T.TimestampType()), *layout]
         lake.spark.createDataFrame([], T.StructType([*schema.fields, *layout])).write.parquet(lake.path(name))
         created.append(name)
     return created
+
+
+def base_tables(lake: Lake, created: list[str]) -> DataFrame:
+    """The base tables of a store: layer, whether ``init_layers`` ``created`` them, rows and columns."""
+    out = None
+    for name in BASE_TABLES:
+        table = lake.table(name)
+        row = table.agg(F.count("*").alias("table_rows")).select(
+            F.lit(LAYERS[name]).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.lit(name in created).alias("created"),
+            "table_rows",
+            F.array(*map(F.lit, table.columns)).alias("column_names"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out

@@ -9,7 +9,7 @@ from support import data_dir
 from quoteforge.functions.time import as_of_literal
 from quoteforge.jobs import ingest as ingest_jobs
 from quoteforge.jobs import layers, recovery
-from quoteforge.jobs.ingest import with_event_span
+from quoteforge.operators.audit import with_event_span
 from quoteforge.jobs.runlog import run_log
 from quoteforge.operators import silver
 from quoteforge.operators.monitoring import run_log_state

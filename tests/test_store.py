@@ -9,7 +9,7 @@ from quoteforge.jobs import ingest, layers, runs
 from quoteforge.plans import monitoring, serving
 from quoteforge.schemas import LANDED, TABLES
 from quoteforge.sources.landed import write_landed
-from quoteforge.sources.lake import Lake, init_layers, read_table
+from quoteforge.sources.lake import BASE_TABLES, Lake, init_layers, read_table
 from quoteforge.streaming.ingest import start_ingest_stream
 
 NOON = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -37,7 +37,7 @@ def history(request, currency, price, **changed):
 
 def test_queries_see_what_jobs_wrote(spark, scratch):
     store = f"{scratch}/store"
-    assert set(init_layers(Lake(spark, store))) == set(TABLES)
+    assert set(init_layers(Lake(spark, store))) == set(BASE_TABLES)
     assert init_layers(Lake(spark, store)) == []
     assert all(read_table(spark, store, name).count() == 0 for name in TABLES)
     for batch, price in (("1", 2.0), ("2", 3.0)):
