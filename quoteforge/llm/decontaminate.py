@@ -174,11 +174,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, cut: bool =
     ``items`` has ``item_id`` and ``text``.  Returns the columns of ``docs``, and ``n_words``,
     ``spans`` (word positions ``start`` to ``stop`` that are hit) and ``items`` (the ids of
     items with a window in the text, as strings in order).  ``text`` is returned only
-    with ``cut``, without the hit words.
+    with ``cut``, without the hit words.  Columns of ``docs`` with the added names are replaced.
 
     A null text has no words.  Items without words match nothing; items without an
     id hit words but are not listed.  Each row given is one row returned.
     """
+    docs = docs.drop("spans", "items", "n_words")
     others = [c for c in docs.columns if c != "text"]
     found = docs.selectExpr("*", "cast(array() as array<struct<start: int, stop: int>>) spans", "cast(array() as array<string>) items")
     blocks = list(_blocks(items, block_words))

@@ -11,7 +11,9 @@ Neighbouring windows mostly share it, so a whole run of them travels as one
 packed string (about three times the text in total, compressed).  A run that
 repeats within one slice of the input travels only once, so a passage that
 fills the corpus does not fill its bucket.  Inside a bucket the windows are
-sorted by hash, and equal hashes are confirmed word by word.
+sorted by hash, and equal hashes are confirmed word by word.  A task holds one bucket at
+a time.  There are ``buckets_per_partition`` for each of ``spark.sql.shuffle.partitions``, so
+set that to grow with the corpus: one for every 10 MB of text keeps buckets at a few MB.
 """
 
 from __future__ import annotations

@@ -136,7 +136,8 @@ def test_leaks_match_brute_force(spark, docs, rows, block_words):
         words = words_of(text)
         for at in range(max(1, len(words) - 9) if words else 0):
             windows[tuple(words[at : at + 10])].add(name)
-    found = decontaminate.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"), block_words=block_words)
+    named_alike = docs.selectExpr("*", "1 items", "'kept' spans")
+    found = decontaminate.find_leaks(named_alike, spark.createDataFrame(items, "item_id long, text string"), block_words=block_words)
     for r in found.collect():
         words, hit, names = words_of(rows[r.doc_id][1]), set(), set()
         for window, owners in windows.items():
