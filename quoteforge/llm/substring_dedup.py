@@ -67,7 +67,9 @@ def _runs(window: int, minimiser: int, buckets: int):
                 continue
             order = chained(words.keys(), minimiser) >> np.uint64(1)
             # Sequences of very short words are common, so they name a bucket only where nothing else can.
-            order[words.end[minimiser - 1 :] - words.start[: len(order)] < 4 * minimiser] |= np.uint64(1 << 63)
+            # Separators count as one byte each, so that copies spaced differently get the same bucket.
+            spaced, starts = words.spaced()
+            order[starts[minimiser:] - starts[:-minimiser] <= 4 * minimiser] |= np.uint64(1 << 63)
             least = _smallest(order, window - minimiser + 1)
             text_of = words.text_of
             whole = text_of[: len(least)] == text_of[window - 1 :]
@@ -84,7 +86,6 @@ def _runs(window: int, minimiser: int, buckets: int):
                 order = np.argsort(doc_ids, kind="stable")
                 first, last, doc_ids = first[order], last[order], doc_ids[order]
             at = first - words.first[text_of[first]]
-            spaced, starts = words.spaced()
             packed = [spaced[a:b] for a, b in zip(starts[first].tolist(), (starts[last] - 1).tolist())]
             seen: dict[bytes, int] = {}
             origin = np.array([seen.setdefault(x, i) for i, x in enumerate(packed)])

@@ -63,6 +63,15 @@ def test_substring_dedup_matches_brute_force(docs, rows, empty):
     assert substring_dedup.cut_repeats(empty).columns == empty.columns and substring_dedup.repeat_report(empty).count() == 0
 
 
+@pytest.mark.parametrize("gap", ["  ", "\r\n", "\n\n", "\n    "])
+def test_copies_spaced_differently_are_cut(spark, gap):
+    draw = random.Random(4)
+    passages = [[draw.choice("in the boat we sat by a river and ate our last bread".split()) + draw.choice(["", "", "s"]) for _ in range(21)] for _ in range(200)]
+    texts = [" ".join(p) for p in passages] + [gap.join(p) for p in passages]
+    copies = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in substring_dedup.repeat_report(copies).collect()} == {i: 21 * (i >= 200) for i in range(400)}
+
+
 def test_rows_given_twice_do_not_cut_each_other(spark):
     text = " ".join(map(str, range(50)))
     twice = spark.createDataFrame([(1, text), (1, text), (None, text), (2, text)], "doc_id long, text string")
