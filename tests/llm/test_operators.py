@@ -214,6 +214,24 @@ def test_license_notices(spark, empty):
     assert licenses.find_licenses(empty).count() == 0
 
 
+def test_licenses_across_and_inside_lines(spark):
+    whole = {name: texts[-1] for name, texts in licenses.known_licenses().items() if name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0-only", "Apache-2.0")}
+    prose = "The boat left the harbour and nobody saw it again. " * 20
+    texts = [(f"{prose}\n{text.strip()}\n{prose}", [(1, name)]) for name, text in whole.items()]
+    texts += [
+        (" ".join(whole["MIT"].split()), [(0, "MIT")]),
+        ("Copyright 2020 Foo. Released under the MIT License.", [(0, "MIT")]),
+        ("Prose.\nLicensed under the Apache\nLicense, Version 2.0.", [(1, "Apache-2.0")]),
+        ("Released under the MIT License.\n" * 3, [(0, "MIT"), (1, "MIT"), (2, "MIT")]),
+        (prose, []),
+    ]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(texts)], "doc_id long, text string")
+    found = [[] for _ in texts]
+    for r in licenses.find_licenses(docs).collect():
+        found[r.doc_id].append((r.line, r.license))
+    assert [sorted(x) for x in found] == [expected for _, expected in texts]
+
+
 def test_tool_calls_are_linked_and_ordered(spark):
     """Calls made up for the test: a chain given backwards, a circle, and one fault of each kind."""
     calls = [(1, f"c{i:02}", f"c{i - 1:02}" if i else None, "add", json.dumps({"b": i, "a": 1})) for i in reversed(range(20))]
