@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quoteforge.llm.components import components
-from quoteforge.llm.tables import stored
+from quoteforge.llm.tables import schema_with, stored
 from quoteforge.llm.words import slices, split
 
 BITS = 64
@@ -54,14 +54,15 @@ def fingerprints_of(texts: pa.Array, shingle: int) -> np.ndarray:
     return made.view(np.int64)
 
 
-def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id`` and ``fingerprint`` (its 64 bits as a long) of every document."""
+def fingerprints(docs: DataFrame, shingle: int = 3, others: list[str] | None = None) -> DataFrame:
+    """``doc_id``, the columns ``others`` and ``fingerprint`` (its 64 bits as a long) of every document."""
+    kept = ["doc_id", *(others or [])]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "fingerprint": pa.array(fingerprints_of(batch.column("text"), shingle))})
+            yield pa.record_batch({c: batch.column(c) for c in kept} | {"fingerprint": pa.array(fingerprints_of(batch.column("text"), shingle))})
 
-    return docs.select("doc_id", "text").mapInArrow(hashed, "doc_id long, fingerprint long")
+    return docs.select(*kept, "text").mapInArrow(hashed, schema_with(docs, kept, "fingerprint long"))
 
 
 class Tree:
@@ -179,6 +180,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """The documents left when each group keeps only the one with the smallest ``doc_id``."""
-    copies = near_duplicates(docs, shingle, max_bits).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents left when each group of near copies keeps only one row.
+
+    That is the row with the smallest ``doc_id``; rows without one come last.  Rows are judged by
+    their own text, so a ``doc_id`` that two texts share may lose one of them and keep the other.
+    """
+    text_key = F.xxhash64("text").alias("text_key")
+    prints = stored(fingerprints(docs.select("doc_id", "text", text_key), shingle, ["text_key"]))
+    distinct = prints.select("fingerprint", F.col("fingerprint").alias("label")).distinct()
+    groups = components(links(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
+    rows = prints.join(groups, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint").alias("group"), "doc_id", "text_key").agg(F.count("*").alias("n"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_key")
+    judged = stored(rows.join(rows.groupBy("group").agg(F.min(place).alias("kept")), "group").select("doc_id", "text_key", "n", (place == F.col("kept")).alias("stays")))
+
+    def rows_of(chosen: DataFrame, how: str) -> DataFrame:
+        chosen = chosen.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+        return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"]) & (F.xxhash64(docs["text"]) == chosen["key"]), how)
+
+    # Of rows that agree in both doc_id and text, any one will do.
+    alike = rows_of(judged.filter("stays and n > 1"), "left_semi").groupBy("doc_id", "text").agg(F.first(F.struct(*docs.columns)).alias("row"))
+    return rows_of(judged.filter("not stays or n > 1"), "left_anti").select(*docs.columns).unionByName(alike.select("row.*"))

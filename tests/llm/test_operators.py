@@ -94,6 +94,13 @@ def test_simhash_matches_brute_force(docs, rows, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_near_copies_are_dropped_by_row(spark):
+    first, second, third, fourth = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    given = [(1, first), (2, first), (2, second), (3, third), (3, third), (4, third), (None, third), (None, fourth), (None, fourth)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(given, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=lambda r: r[1]) == [(1, first), (2, second), (3, third), (None, fourth)]
+
+
 def test_tree_search_misses_nothing():
     draw = random.Random(3)
     values = [draw.getrandbits(64) for _ in range(20)]
