@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteforge.llm import decontaminate, language_id, licenses, packing, quality_rules, simhash, substring_dedup, suffix_tree_lm, token_counts
+from quoteforge.llm import collocations, decontaminate, language_id, licenses, packing, quality_rules, simhash, substring_dedup, suffix_tree_lm, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,8 @@ def line_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in all documents."""
     return licenses.find_licenses(_documents(spark, folder))
+
+
+def phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return collocations.collocations(_documents(spark, folder), least=30, top=2000)
