@@ -4,24 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
 import os
 from collections import Counter
 
 import duckdb
 
-TABLE_NAMES = (
-    "landed_responses",
-    "raw_realtime",
-    "raw_historical",
-    "quarantine",
-    "pipeline_logs",
-    "silver_prices",
-    "prices_aggregated_2h",
-    "prices_aggregated_4h",
-    "prices_aggregated_daily",
-)
-
 
 def data_dir(sf: str) -> str:
     """Folder of one scale of the test tables, under ``$TEST_DATA_DIR``."""
@@ -56,10 +45,8 @@ def spark_rows(df, columns=None) -> Counter:
 def duckdb_rows(sql: str, folder: str, columns) -> Counter:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLE_NAMES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for path in glob.glob(os.path.join(folder, "*.parquet")):
+        con.execute(f"CREATE VIEW {os.path.basename(path)[:-8]} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     rows = cur.fetchall()
