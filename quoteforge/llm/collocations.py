@@ -9,11 +9,11 @@ A phrase starts as many windows as it has occurrences, so Spark's ROLLUP over th
 windows' words gives the counts of all shorter phrases, of single words and of all words.
 
 How it scales.  A phrase below ``least`` occurrences is of no interest, and neither is any
-that holds it.  So pairs of neighbouring words are counted first, in a table of fixed size in which pairs
-may share a place.  Where a place stays below ``least``, all its pairs are rare, and
-windows end before them.  What is left to count are single words and the few
-sequences made of frequent pairs.  The table never hides a frequent pair, so its size
-changes the amount of shuffled data and no result; give it one place for every ten words of text.
+that holds it.  So words, pairs and longer sequences are counted first, in tables of fixed size in which
+sequences may share a place.  Where a place stays below ``least``, all its sequences are rare, and
+windows end before they become one.  Only frequent phrases are then left to shuffle.  The tables never
+hide a frequent phrase, so their size changes the amount of shuffled data and no result; with
+``2 ** bits`` places, one for every ten words of text is plenty.  A task holds two bytes for each place.
 """
 
 from __future__ import annotations
@@ -26,36 +26,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quoteforge.llm.fixed_tables import summed
 from quoteforge.llm.tables import stored
 from quoteforge.llm.words import chained, slices, split
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
-PARTS = 256
 
 
 class Sequence:
     """The words of some texts in a row, lower-cased."""
 
-    def __init__(self, batch: pa.RecordBatch) -> None:
-        self.words = split(batch.column("text"), b" \t" + BREAKS, fold=True)
+    def __init__(self, batch: pa.RecordBatch, bits: int) -> None:
+        self.words, self.bits = split(batch.column("text"), b" \t" + BREAKS, fold=True), bits
         raw = np.frombuffer(self.words.raw, np.uint8)
-        piece = np.cumsum(np.isin(raw, np.frombuffer(BREAKS, np.uint8)), dtype=np.int64)[self.words.start]
-        self.joined = np.append(piece[1:] == piece[:-1], False)[: len(piece)]
-        """Whether the next word stands in the same piece of text."""
-
-    def places(self, languages: pa.Array, bits: int) -> np.ndarray:
-        """Where in a table of ``2 ** bits`` places each word is counted together with the next one."""
-        language = np.array([zlib.crc32(x.encode()) for x in languages.to_pylist()], np.uint64)
-        pairs = chained(self.words.keys(), 2) if len(self.joined) > 1 else np.zeros(0, np.uint64)
-        mixed = (np.append(pairs, np.uint64(0))[: len(self.joined)] ^ language[self.words.text_of]) * np.uint64(0x9E3779B97F4A7C15)
-        return (mixed >> np.uint64(64 - bits)).astype(np.int64)
+        self.piece = np.cumsum(np.isin(raw, np.frombuffer(BREAKS, np.uint8)), dtype=np.int32)[self.words.start]
+        language = np.array([zlib.crc32(x.encode()) for x in batch.column("lang").to_pylist()], np.uint64)
+        self.language = language[self.words.text_of]
+        self.keys = self.words.keys()
+
+    def places(self, size: int) -> np.ndarray:
+        """Where in a table of ``2 ** bits`` places the ``size`` words from each word on are counted; -1 if its piece of text ends before."""
+        made = np.full(len(self.keys), -1)
+        if len(made) >= size:
+            whole = self.piece[size - 1 :] == self.piece[: len(made) - size + 1]
+            mixed = (chained(self.keys, size) ^ self.language[: len(whole)]) * np.uint64(0x9E3779B97F4A7C15)
+            made[: len(whole)] = np.where(whole, (mixed >> np.uint64(64 - self.bits)).astype(np.int64), -1)
+        return made
 
     def numbered(self) -> tuple[np.ndarray, pa.Array]:
         """The number of each word in a list of the distinct words, and that list."""
         letters = np.frombuffer(self.words.raw, np.uint8)[self.words.inside]
-        edges = np.zeros(len(self.joined) + 1, np.int64)
+        edges = np.zeros(len(self.keys) + 1, np.int64)
         np.cumsum(self.words.end - self.words.start, out=edges[1:])
-        coded = pa.Array.from_buffers(pa.large_string(), len(self.joined), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode()
+        coded = pa.Array.from_buffers(pa.large_string(), len(self.keys), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode()
         return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
@@ -64,57 +67,56 @@ def _ahead(values: np.ndarray, lead: int, fill) -> np.ndarray:
     return np.append(values[lead:], np.full(lead, fill, values.dtype))[: len(values)]
 
 
-def _frequent_pairs(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """One bit for each place of the table of pairs: whether its pairs occur ``least`` times or more."""
+def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places have their bit set in a table; none does for -1."""
+    return (places >= 0) & (table[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _frequent(docs: DataFrame, least: int, bits: int, sizes: list[int], pairs: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each of ``sizes`` a table of bits: whether the sequences of so many words at a place occur ``least`` times or more.
+
+    With the table of ``pairs``, only sequences made of frequent pairs are counted.
+    """
     kind = np.min_scalar_type(2 * least)
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << bits, kind)
+    def fill(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = np.zeros((len(sizes), 1 << bits), kind)
         for batch in slices(batches, size=4 << 20):
-            words = Sequence(batch)
-            places = np.sort(words.places(batch.column("lang"), bits)[words.joined])
-            first = np.flatnonzero(np.diff(places, prepend=-1))
-            times = np.minimum(np.diff(first, append=len(places)), least).astype(kind)
-            seen[places[first]] = np.minimum(seen[places[first]] + times, least)
-        for part, counts in enumerate(np.split(seen, PARTS)):
-            if counts.any():
-                yield pa.record_batch({"part": pa.array([part]), "seen": pa.array([pa.compress(counts.tobytes(), "zstd", asbytes=True)], pa.binary())})
-
-    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, total = 0, np.zeros((1 << bits) // PARTS, kind)
-        for batch in batches:
-            part = batch.column("part")[0].as_py()
-            for counts in batch.column("seen"):
-                total = np.minimum(total + np.frombuffer(pa.decompress(counts.as_buffer(), total.nbytes, "zstd"), kind), least)
-        yield pa.record_batch({"part": pa.array([part]), "frequent": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
-
-    frequent = np.zeros((PARTS, (1 << bits) // PARTS // 8), np.uint8)
-    parts = docs.mapInArrow(counted, "part long, seen binary").groupBy("part").applyInArrow(added, "part long, frequent binary")
-    for row in parts.collect():
-        frequent[row.part] = np.frombuffer(row.frequent, np.uint8)
-    return frequent.ravel()
+            words = Sequence(batch, bits)
+            goes_on = None if shared.value is None else _marked(shared.value, words.places(2))
+            for size, table in zip(sizes, seen):
+                places = words.places(size)
+                counted = places >= 0
+                for lead in range(size - 1 if goes_on is not None else 0):
+                    counted &= _ahead(goes_on, lead, False)
+                places = np.sort(places[counted])
+                first = np.flatnonzero(np.diff(places, prepend=-1))
+                times = np.minimum(np.diff(first, append=len(places)), least).astype(kind)
+                table[places[first]] = np.minimum(table[places[first]] + times, least)
+        return seen.ravel()
+
+    return list(summed(docs, fill, len(sizes) << bits, lambda total: np.packbits(total >= least)).reshape(len(sizes), -1))
 
 
 def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
     """Distinct windows with their counts: ``lang``, ``w0``, ``w1`` ... and ``n``."""
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_pairs(docs, least, bits))
+    frequent = _frequent(docs, least, bits, [1, 2])
+    frequent += _frequent(docs, least, bits, list(range(3, longest + 1)), frequent[1]) if longest > 2 else []
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
     names = [f"w{i}" for i in range(longest)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
-            words = Sequence(batch)
-            if not len(words.joined):
+            words = Sequence(batch, bits)
+            if not len(words.keys):
                 continue
-            places = words.places(batch.column("lang"), bits)
-            goes_on = words.joined & (shared.value[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
             number, distinct = words.numbered()
-            none = len(distinct)
-            columns, inside = [number], np.ones(len(number), bool)
-            for lead in range(1, longest):
-                inside &= _ahead(goes_on, lead - 1, False)
+            columns, inside, none = [], np.ones(len(number), bool), len(distinct)
+            for lead in range(longest):
+                inside &= _marked(shared.value[lead], words.places(lead + 1))
                 columns.append(np.where(inside, _ahead(number, lead, none), none))
-            languages = batch.column("lang").dictionary_encode()
-            code = languages.indices.to_numpy().astype(np.int64)[words.words.text_of]
+            code = batch.column("lang").dictionary_encode().indices.to_numpy().astype(np.int64)[words.words.text_of]
             for column in columns:
                 _, first, code, n = np.unique(code * (none + 1) + column, return_index=True, return_inverse=True, return_counts=True)
             distinct = pa.concat_arrays([distinct.cast(pa.string()), pa.array([""])])
@@ -125,7 +127,7 @@ def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
     return docs.mapInArrow(cut, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
-def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bits: int = 26) -> DataFrame:
+def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bits: int = 25) -> DataFrame:
     """Phrases, single words included, with at least ``least`` occurrences: ``lang``, ``phrase``, ``size`` (its words) and ``f``.
 
     The row without words, of size 0, has the number of all words of its language.
@@ -163,7 +165,7 @@ def _covering(candidates: DataFrame) -> DataFrame:
     return held.groupBy("lang", "phrase").agg(F.max("f").alias("longer"))
 
 
-def collocations(docs: DataFrame, longest: int = 4, least: int = 30, covered: int = 80, top: int = 2000, bits: int = 26) -> DataFrame:
+def collocations(docs: DataFrame, longest: int = 4, least: int = 30, covered: int = 80, top: int = 2000, bits: int = 25) -> DataFrame:
     """The ``top`` phrases of each language: ``lang``, ``rank``, ``phrase``, ``a``, ``l``, ``r``, ``n``, ``score``.
 
     ``a`` is how often the phrase occurs, ``l`` and ``r`` how often its first and second part do,

@@ -42,7 +42,7 @@ def rows():
     return [(i, text, lang, 1, "kept") for i, (text, lang) in enumerate(texts)]
 
 
-@pytest.mark.parametrize(("least", "bits"), [(30, 26), (5, 11), (300, 12)])
+@pytest.mark.parametrize(("least", "bits"), [(30, 25), (5, 11), (300, 12)])
 def test_collocations_match_plain_counting(spark, rows, least, bits):
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
     found = collocations.collocations(docs, least=least, bits=bits).collect()
