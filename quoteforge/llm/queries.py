@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quoteforge.llm import collocations, decontaminate, language_id, licenses, packing, quality_rules, simhash, substring_dedup, suffix_tree_lm, token_counts
+from quoteforge.llm import collocations, decontaminate, language_id, licenses, packing, quality_classifier, quality_rules, simhash, substring_dedup, suffix_tree_lm, token_counts
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def _held_out(folds: int) -> Column:
+def _held_out(folds: int, fold: int = 1) -> Column:
     """True for one fold of the documents, chosen by the CRC-32 of their id."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == 1, F.lit(False))
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
 def substring_repeats(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,11 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def phrases(spark: SparkSession, folder: str) -> DataFrame:
     """The strongest phrases of each language."""
     return collocations.collocations(_documents(spark, folder), least=30, top=2000)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is a good one, learned from four fifths of the labels."""
+    docs = _documents(spark, folder)
+    labels = spark.read.parquet(f"{folder}/labels.parquet").filter(~_held_out(5, 0))
+    scores = quality_classifier.score(docs, quality_classifier.train(docs, labels), threshold=0.3)
+    return scores.select("doc_id", _held_out(5, 0).alias("held_out"), "score", "predicted")
