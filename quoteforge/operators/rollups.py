@@ -45,22 +45,25 @@ def exact_mean(column: str, places: int) -> Column:
 
 def rollup(silver: DataFrame, width_seconds: int) -> DataFrame:
     """Downsample a silver series to buckets of ``width_seconds`` per asset."""
-    bucketed = silver.select(
-        "asset",
-        floor_to("price_timestamp", width_seconds).alias("interval_timestamp"),
-        "btc_usd",
-        "btc_brl",
-        "usd_brl",
-    )
-    agg = bucketed.groupBy("asset", "interval_timestamp").agg(
-        F.round(F.avg("btc_usd"), 2).cast(ROLLUP_PRICE).alias("avg_btc_usd"),
+    bucket = floor_to("price_timestamp", width_seconds).alias("interval_timestamp")
+    return _measured(silver.select("asset", bucket, "btc_usd", "btc_brl", "usd_brl"), []).select(*ROLLUP_COLUMNS)
+
+
+def all_rollups(silver: DataFrame) -> DataFrame:
+    """All granularities from one pass over a silver series, told apart by ``granularity``."""
+    buckets = F.array(*[F.struct(F.lit(name).alias("granularity"), floor_to("price_timestamp", width).alias("interval_timestamp")) for name, (_, width) in GRANULARITIES.items()])
+    return _measured(silver.select("asset", "btc_usd", "btc_brl", "usd_brl", F.inline(buckets)), ["granularity"]).select("granularity", *ROLLUP_COLUMNS)
+
+
+def _measured(bucketed: DataFrame, keys: list[str]) -> DataFrame:
+    return bucketed.groupBy(*keys, "asset", "interval_timestamp").agg(
+        exact_mean("btc_usd", 2).cast(ROLLUP_PRICE).alias("avg_btc_usd"),
         F.round(F.max("btc_usd"), 2).cast(ROLLUP_PRICE).alias("max_btc_usd"),
         F.round(F.min("btc_usd"), 2).cast(ROLLUP_PRICE).alias("min_btc_usd"),
-        F.round(F.avg("btc_brl"), 2).cast(ROLLUP_PRICE).alias("avg_btc_brl"),
+        exact_mean("btc_brl", 2).cast(ROLLUP_PRICE).alias("avg_btc_brl"),
         exact_mean("usd_brl", 4).cast(ROLLUP_RATE).alias("avg_usd_brl"),
         F.count(F.lit(1)).alias("records_count"),
     )
-    return agg.select(*ROLLUP_COLUMNS)
 
 
 def rollup_at(silver: DataFrame, granularity: str) -> DataFrame:

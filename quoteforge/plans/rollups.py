@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteforge.functions.time import as_of_literal
 from quoteforge.operators import arrivals, checks, rollups, serving, silver
@@ -10,7 +11,7 @@ from quoteforge.operators.ingest import stored_ids
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.schemas import GRANULARITIES
 from quoteforge.session import configure
-from quoteforge.sources.lake import read_table
+from quoteforge.sources.lake import Lake, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,7 +41,8 @@ def recent_rollups(spark: SparkSession, folder: str, granularity: str = "2h", as
     """The 500 newest stored buckets of one asset at a granularity."""
     rollups.width_of(granularity)
     table = GRANULARITIES[granularity][0]
-    return serving.recent_rollups(_t(spark, folder, table), granularity, asset)
+    buckets = Lake(configure(spark), folder).newest(table, F.col("asset") == asset, serving.RECENT_ROLLUPS)
+    return serving.recent_rollups(buckets, granularity, asset)
 
 
 def volatility_envelope(spark: SparkSession, folder: str, granularity: str = "2h", asset: str = serving.DEFAULT_ASSET) -> DataFrame:

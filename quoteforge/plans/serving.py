@@ -3,22 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quoteforge.functions.time import as_of_literal
 from quoteforge.operators import audit, serving
 from quoteforge.operators.silver import dedup_latest
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.session import configure
-from quoteforge.sources.lake import read_table
+from quoteforge.sources.lake import Lake, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(configure(spark), folder, name)
 
 
+def _latest_prices(spark: SparkSession, folder: str, asset: str) -> DataFrame:
+    """The days of the stored series that hold an asset's latest 1,000 rows."""
+    return Lake(configure(spark), folder).newest("silver_prices", F.col("asset") == asset, serving.RECENT_PRICES)
+
+
 def recent_prices(spark: SparkSession, folder: str, asset: str = serving.DEFAULT_ASSET) -> DataFrame:
     """The latest 1,000 silver rows of one asset, newest first."""
-    return serving.recent_prices(_t(spark, folder, "silver_prices"), asset)
+    return serving.recent_prices(_latest_prices(spark, folder, asset), asset)
 
 
 def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +34,7 @@ def latest_quote(spark: SparkSession, folder: str) -> DataFrame:
 
 def select_series(spark: SparkSession, folder: str, column: str = "btc_usd", asset: str = serving.DEFAULT_ASSET) -> DataFrame:
     """One chart series: time plus USD price, BRL price or rate of an asset's latest rows."""
-    return serving.select_series(_t(spark, folder, "silver_prices"), column, asset)
+    return serving.select_series(_latest_prices(spark, folder, asset), column, asset)
 
 
 def format_quote(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,14 +17,23 @@ Layout columns, left out of query results:
 * bronze history rows also keep the first and last event time of their points
   (``first_event``, ``last_event``) so refreshes prune on event time.
 
-The root has the same layout as any store folder (``<root>/<name>.parquet``), so
+A replacement never touches the rows it replaces.  Each one is a new version in a folder of its own under
+``<root>/<name>.versions``; when it is written, one more row in ``complete`` beside it makes it
+the version that is read.  So a replacement that breaks off changes nothing, and a reader has one
+whole version.  Folders that ``complete`` does not name last are no longer read by new
+queries; how long to keep them is up to the storage's retention rules.
+
+Apart from that the root has the same layout as any store folder (``<root>/<name>.parquet``), so
 every query can be run on what the jobs have written.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +46,7 @@ REPLACED = ("silver_prices", "prices_aggregated_2h", "prices_aggregated_4h", "pr
 EVENT_DATE = "event_date"
 BATCH = "batch"
 COLLECTED_DATE = "collected_date"
+VERSION = T.StructType([T.StructField("number", T.LongType()), T.StructField("folder", T.StringType())])
 # Rejections that stand only until the missing currency of the request lands.
 OPEN_QUARANTINE = "open_quarantine"
 
@@ -66,12 +76,22 @@ class Lake:
 
     # paths -----------------------------------------------------------------
     def path(self, name: str) -> str | None:
-        if self.root is None:
-            return None
-        return f"{self.root}/{name}.parquet"
+        """Where the rows of a table lie under the root: for a replaced table, its last complete version."""
+        return self._located(self.root, name)
 
     def base_path(self, name: str) -> str | None:
-        return f"{self.base}/{name}.parquet" if self.base else None
+        return self._located(self.base, name)
+
+    def _last_version(self, folder: str, name: str) -> tuple[int, str] | None:
+        complete = self._try_read(f"{folder}/{name}.versions/complete", VERSION)
+        last = complete.agg(F.max(F.struct(*VERSION.names)).alias("last")).first().last if complete is not None else None
+        return None if last is None else (last.number, last.folder)
+
+    def _located(self, folder: str | None, name: str) -> str | None:
+        if folder is None:
+            return None
+        last = self._last_version(folder, name) if name in REPLACED else None
+        return f"{folder}/{name}.versions/{last[1]}" if last else f"{folder}/{name}.parquet"
 
     def _try_read(self, path: str | None, schema=None) -> DataFrame | None:
         if path is None:
@@ -131,7 +151,7 @@ class Lake:
         schema = schema or TABLES[name]
         columns = schema.names
         base = self._try_read(self.base_path(name), schema)
-        written = self._try_read(self.path(name))
+        written = self._try_read(self.path(name), T.StructType([*schema.fields, T.StructField(BATCH, T.StringType())]))
         parts = []
         if base is not None:
             parts.append(base.select(*columns))
@@ -190,14 +210,12 @@ class Lake:
         return dated.hint("rebalance", EVENT_DATE).sortWithinPartitions(time_col)
 
     def replace(self, name: str, df: DataFrame, time_col: str) -> None:
-        """Fully replace a table, partitioned by the UTC date of ``time_col``."""
-        (
-            self._by_time(df, time_col)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(EVENT_DATE)
-            .parquet(self.path(name))
-        )
+        """Fully replace a table by a new version, partitioned by the UTC date of ``time_col``."""
+        number = (self._last_version(self.root, name) or (0, ""))[0] + 1
+        folder = f"{number}-{uuid.uuid4().hex[:12]}"
+        self._by_time(df, time_col).write.partitionBy(EVENT_DATE).parquet(f"{self.root}/{name}.versions/{folder}")
+        switch = self.spark.createDataFrame([(number, folder)], VERSION).coalesce(1)
+        switch.write.mode("append").parquet(f"{self.root}/{name}.versions/complete")
 
     def replace_days(self, name: str, df: DataFrame, time_col: str) -> None:
         """Rewrite only the event days present in ``df``; other days keep their rows."""
@@ -209,6 +227,23 @@ class Lake:
             .parquet(self.path(name))
         )
 
+    def newest(self, name: str, wanted: Column, limit: int) -> DataFrame:
+        """A replaced table from the day on that completes ``limit`` newest rows for which ``wanted`` holds.
+
+        It looks at the newest day, then at twice as many days each time, and reads no other.
+        A table that is not stored by day is returned whole.
+        """
+        table = self.table(name)
+        days = sorted({day for file in table.inputFiles() for day in re.findall(rf"/{EVENT_DATE}=([0-9-]+)/", file)}, reverse=True)
+        by_day = self.read(name, layout=True).select(*table.columns, EVENT_DATE) if days else table
+        span = 1
+        while span < len(days):
+            recent = by_day.filter(F.col(EVENT_DATE) >= F.lit(days[span - 1]).cast("date"))
+            if recent.filter(wanted).limit(limit).count() == limit:
+                return recent.select(*table.columns)
+            span *= 2
+        return table
+
     def write_stage(self, name: str, df: DataFrame) -> DataFrame:
         """Write an intermediate result and read it back, cutting the lineage.
 
@@ -254,6 +289,22 @@ def init_layers(lake: Lake) -> list[str]:
     return created
 
 
+def register_layers(lake: Lake, prefix: str = "") -> None:
+    """Create the four layers as schemas of the catalog, and name the store's tables in them.
+
+    ``spark.table("bronze.raw_realtime")`` then reads what the store holds at that moment.  Silver and
+    the rollups are named once they have rows, and each name means one version, so call this again
+    after a rebuild.  Otherwise repeating it changes nothing.  For another store it makes the
+    names mean that store, unless it gets a ``prefix`` of its own.
+    """
+    for layer in dict.fromkeys(LAYERS.values()):
+        lake.spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{prefix}{layer}`")
+    for name, layer in LAYERS.items():
+        if lake.exists(name):
+            columns = ", ".join(TABLES[name].names)
+            lake.spark.sql(f"CREATE OR REPLACE VIEW `{prefix}{layer}`.{name} AS SELECT {columns} FROM parquet.`{lake.path(name)}`")
+
+
 def base_tables(lake: Lake, created: list[str]) -> DataFrame:
     """The base tables of a store: layer, whether ``init_layers`` ``created`` them, rows and columns."""
     out = None
