@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quoteforge.llm.fixed_tables import summed
+from quoteforge.llm.fixed_tables import ahead, frequent_sequences, marked
 from quoteforge.llm.tables import stored
 from quoteforge.llm.words import chained, slices, split
 
@@ -62,47 +62,10 @@ class Sequence:
         return coded.indices.to_numpy().astype(np.int64), coded.dictionary
 
 
-def _ahead(values: np.ndarray, lead: int, fill) -> np.ndarray:
-    """The value ``lead`` places further on, or ``fill`` past the end."""
-    return np.append(values[lead:], np.full(lead, fill, values.dtype))[: len(values)]
-
-
-def _marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which places have their bit set in a table; none does for -1."""
-    return (places >= 0) & (table[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
-
-
-def _frequent(docs: DataFrame, least: int, bits: int, sizes: list[int], pairs: np.ndarray | None = None) -> list[np.ndarray]:
-    """For each of ``sizes`` a table of bits: whether the sequences of so many words at a place occur ``least`` times or more.
-
-    With the table of ``pairs``, only sequences made of frequent pairs are counted.
-    """
-    kind = np.min_scalar_type(2 * least)
-    shared = docs.sparkSession.sparkContext.broadcast(pairs)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        seen = np.zeros((len(sizes), 1 << bits), kind)
-        for batch in slices(batches, size=4 << 20):
-            words = Sequence(batch, bits)
-            goes_on = None if shared.value is None else _marked(shared.value, words.places(2))
-            for size, table in zip(sizes, seen):
-                places = words.places(size)
-                counted = places >= 0
-                for lead in range(size - 1 if goes_on is not None else 0):
-                    counted &= _ahead(goes_on, lead, False)
-                places = np.sort(places[counted])
-                first = np.flatnonzero(np.diff(places, prepend=-1))
-                times = np.minimum(np.diff(first, append=len(places)), least).astype(kind)
-                table[places[first]] = np.minimum(table[places[first]] + times, least)
-        return seen.ravel()
-
-    return list(summed(docs, fill, len(sizes) << bits, lambda total: np.packbits(total >= least)).reshape(len(sizes), -1))
-
-
 def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
     """Distinct windows with their counts: ``lang``, ``w0``, ``w1`` ... and ``n``."""
-    frequent = _frequent(docs, least, bits, [1, 2])
-    frequent += _frequent(docs, least, bits, list(range(3, longest + 1)), frequent[1]) if longest > 2 else []
+    frequent = frequent_sequences(docs, Sequence, least, bits, [1, 2])
+    frequent += frequent_sequences(docs, Sequence, least, bits, list(range(3, longest + 1)), frequent[1]) if longest > 2 else []
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
     names = [f"w{i}" for i in range(longest)]
 
@@ -114,8 +77,8 @@ def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
             number, distinct = words.numbered()
             columns, inside, none = [], np.ones(len(number), bool), len(distinct)
             for lead in range(longest):
-                inside &= _marked(shared.value[lead], words.places(lead + 1))
-                columns.append(np.where(inside, _ahead(number, lead, none), none))
+                inside &= marked(shared.value[lead], words.places(lead + 1))
+                columns.append(np.where(inside, ahead(number, lead, none), none))
             code = batch.column("lang").dictionary_encode().indices.to_numpy().astype(np.int64)[words.words.text_of]
             for column in columns:
                 _, first, code, n = np.unique(code * (none + 1) + column, return_index=True, return_inverse=True, return_counts=True)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quoteforge.llm.words import slices
+
 PARTS = 256
 
 
@@ -39,3 +42,42 @@ def summed(rows: DataFrame, fill: Callable[[Iterator[pa.RecordBatch]], np.ndarra
     for row in parts.collect():
         made[row.part] = np.frombuffer(row.packed, empty.dtype)
     return made.ravel()
+
+
+def ahead(values: np.ndarray, lead: int, fill) -> np.ndarray:
+    """The value ``lead`` places further on, or ``fill`` past the end."""
+    return np.append(values[lead:], np.full(lead, fill, values.dtype))[: len(values)]
+
+
+def marked(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Which places have their bit set in a table; none does for -1."""
+    return (places >= 0) & (table[places >> 3] >> (7 - (places & 7)).astype(np.uint8) & 1).astype(bool)
+
+
+def frequent_sequences(docs: DataFrame, read: Callable[[pa.RecordBatch, int], Any], least: int, bits: int, sizes: list[int], pairs: np.ndarray | None = None) -> list[np.ndarray]:
+    """For each of ``sizes`` a table of bits: whether the sequences of so many words at a place occur ``least`` times or more.
+
+    Sequences may share a place, so a frequent one is always marked, and now and then a rare one too.
+    ``read(batch, bits)`` gives the words of a batch; its ``places(size)`` says where the sequence
+    from each word on is counted, -1 for nowhere.  With the table of ``pairs``, only sequences made of frequent pairs are counted.
+    """
+    kind = np.min_scalar_type(2 * least)
+    shared = docs.sparkSession.sparkContext.broadcast(pairs)
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        seen = np.zeros((len(sizes), 1 << bits), kind)
+        for batch in slices(batches, size=4 << 20):
+            words = read(batch, bits)
+            goes_on = None if shared.value is None else marked(shared.value, words.places(2))
+            for size, table in zip(sizes, seen):
+                places = words.places(size)
+                counted = places >= 0
+                for lead in range(size - 1 if goes_on is not None else 0):
+                    counted &= ahead(goes_on, lead, False)
+                places = np.sort(places[counted])
+                first = np.flatnonzero(np.diff(places, prepend=-1))
+                times = np.minimum(np.diff(first, append=len(places)), least).astype(kind)
+                table[places[first]] = np.minimum(table[places[first]] + times, least)
+        return seen.ravel()
+
+    return list(summed(docs, fill, len(sizes) << bits, lambda total: np.packbits(total >= least)).reshape(len(sizes), -1))

@@ -2,189 +2,161 @@
 
 A text is read as its lower-cased words and an end sign.  A base model gives each
 token its smoothed share of all training tokens.  The tree corrects it with what
-stands before the token.  How many earlier tokens it looks at varies: a
-longer context is retained only if what follows it diverges enough from what follows
-its suffix.  Each distribution is smoothed with that of the next shorter context;
+stands before the token.  How many earlier tokens it looks at varies, up to ``DEPTH``: a
+context is retained only if what follows it diverges enough from what follows
+its longest retained suffix.  Each distribution is smoothed with that of this suffix;
 the shortest is the base model.
 
-The tree tells the common words apart and reads all others as one sign.  A rare
-word gets the probability of that sign after its context, times its own share
-among rare words.
+How it scales.  The tree is a Spark table of word sequences and grows with the corpus.  Its
+levels are built one after the other by joins, as a sequence needs the probability that its suffix gives.
+The score of a text is a sum over its sequences: each adds what it changes in the
+logarithm of a probability.  So texts meet the tree in one join, and no text is ever gathered in one place.
 
-How it scales.  Token runs and words are counted over all training texts, first
-within each task and then by key.  Both the signs and the contexts must make up a
-set share of all tokens, so the tree has a bounded size and can be sent to every
-task.  There it runs as an automaton whose states are the longest retained
-suffixes, over thousands of places of the texts at once.  Words below a share of
-all tokens are not sent; they meet their counts in a join.
+Two shortcuts save work and change no score.  Sequences that occur less than ``least`` times
+are mostly known as rare from tables of fixed size, before they are shuffled.  And the most
+frequent words and sequences, of which there can only be a few, are sent to every task, which looks them up by itself.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quoteforge.llm.fixed_tables import frequent_sequences, marked, summed
 from quoteforge.llm.tables import stored
-from quoteforge.llm.words import Words, slices, split
+from quoteforge.llm.words import chained, slices, split
 
 DEPTH = 3
-SIGN_BITS = 9
-RARE, END = 0, 1
 END_KEY = np.uint64(0)
 
 
-def _signs(words: Words, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The texts as one row of signs, each after ``DEPTH`` end signs and before one; and where each of these parts starts.
+class Tokens:
+    """The tokens of some texts in a row: words, lower-cased, and an end sign after each text."""
+
+    def __init__(self, batch: pa.RecordBatch, bits: int = 26) -> None:
+        words = split(batch.column("text"), fold=True)
+        self.bits, self.counts = bits, words.counts + 1
+        self.text_of = np.repeat(np.arange(len(batch)), self.counts)
+        self.keys = np.full(len(self.text_of), END_KEY)
+        self.keys[np.arange(len(words.start)) + words.text_of] = words.keys()
+
+    def whole(self, size: int) -> np.ndarray:
+        """The tokens from which on ``size`` tokens stand in one text."""
+        return np.flatnonzero(self.text_of[: max(0, len(self.keys) - size + 1)] == self.text_of[size - 1 :])
+
+    def places(self, size: int) -> np.ndarray:
+        """Where in a table of ``2 ** bits`` places the ``size`` tokens from each one on are counted."""
+        made, first = np.full(len(self.keys), -1), self.whole(size)
+        if len(first):
+            made[first] = place_of(chained(self.keys, size)[first], self.bits)
+        return made
 
-    ``common`` has the keys of the words with a sign of their own, in order.
-    """
-    keys = words.keys().view(np.int64)
-    begins = words.first[:-1] + np.arange(len(words.counts)) * (DEPTH + 1)
-    signs = np.full(len(keys) + len(begins) * (DEPTH + 1), END, np.uint16)
-    at = np.minimum(np.searchsorted(common, keys), max(len(common) - 1, 0))
-    known = common[at] == keys if len(common) else np.zeros(len(keys), bool)
-    signs[np.arange(len(keys)) + words.text_of * (DEPTH + 1) + DEPTH] = np.where(known, at + 2, RARE)
-    return signs, begins
 
+def place_of(keys: np.ndarray, bits: int, factor: int = 0x9E3779B97F4A7C15) -> np.ndarray:
+    return (keys * np.uint64(factor) >> np.uint64(64 - bits)).astype(np.int64)
 
-def _own(signs: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Which signs belong to a text, and not to the end signs before it."""
-    own = np.ones(len(signs), bool)
-    own[(begins[:, None] + np.arange(DEPTH)).ravel()] = False
-    return own
 
+def two_places(keys: np.ndarray, bits: int) -> list[np.ndarray]:
+    """Two places for each key.  A key is only taken as marked if both are, which others rarely cause."""
+    return [place_of(keys, bits), place_of(keys, bits, 0xC2B2AE3D27D4EB4F)]
 
-def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    keys, counts = np.concatenate(keys), np.concatenate(counts)
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each distinct key stands first, and how often it occurs."""
+    _, first, n = np.unique(keys, return_index=True, return_counts=True)
+    return first, n
 
-def _counted(docs: DataFrame, keys_of) -> DataFrame:
-    """Counts ``n`` of the 64-bit keys that ``keys_of`` finds in the texts."""
+
+def token_counts(docs: DataFrame) -> DataFrame:
+    """How often (``n``) each token (``key``) occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts, new = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
-        for batch in slices(batches, size=4 << 20):
-            found = np.sort(keys_of(batch.column("text")))
-            first = np.flatnonzero(np.diff(found, prepend=~found[:1]))
-            keys.append(found[first])
-            counts.append(np.diff(first, append=len(found)))
-            new += len(first)
-            if new > max(2_000_000, len(keys[0])):
-                keys, counts = ([x] for x in _merged(keys, counts))
-                new = 0
-                if len(keys[0]) > 4_000_000:
-                    yield pa.record_batch({"key": pa.array(keys[0].view(np.int64)), "n": pa.array(counts[0])})
-                    keys, counts = [keys[0][:0]], [counts[0][:0]]
-        key, n = _merged(keys, counts)
-        for at in range(0, len(key), 100_000):
-            yield pa.record_batch({"key": pa.array(key[at : at + 100_000].view(np.int64)), "n": pa.array(n[at : at + 100_000])})
+        for batch in slices(batches, size=16 << 20):
+            keys = Tokens(batch).keys
+            first, n = _distinct(keys)
+            yield pa.record_batch({"key": pa.array(keys[first].view(np.int64)), "n": pa.array(n)})
 
     return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _token_keys(texts: pa.Array) -> np.ndarray:
-    return np.concatenate([split(texts, fold=True).keys(), np.full(len(texts), END_KEY)])
-
-
-def _sign_runs(common: np.ndarray):
-    def runs(texts: pa.Array) -> np.ndarray:
-        """Each sign with the ``DEPTH`` signs before it, the latest lowest."""
-        signs, begins = _signs(split(texts, fold=True), common)
-        made = np.zeros(max(0, len(signs) - DEPTH), np.uint64)
-        for back in range(DEPTH + 1 if len(made) else 0):
-            made |= signs[DEPTH - back : len(signs) - back].astype(np.uint64) << np.uint64(SIGN_BITS * back)
-        return made[_own(signs, begins)[DEPTH:]]
-
-    return runs
-
-
-class SuffixTree:
-    """The tree as an automaton: the next state, and log10 of the gain over the base model, by state and sign."""
-
-    def __init__(self, base: np.ndarray, contexts: list[tuple[tuple, int, np.ndarray, np.ndarray]], divergence: float = 0.5, strength: float = 20.0) -> None:
-        """``base``: probability of each sign.  ``contexts``: each with its total, the signs seen after it and their counts.
-
-        A context is retained if the log-likelihood it gains over its longest retained
-        suffix exceeds ``divergence`` times the logarithm of its total for each sign
-        seen.  ``strength`` is the weight of the shorter context's distribution.
-        """
-        spread = {(): base}
-        for name, total, seen, n in sorted(contexts, key=lambda x: (len(x[0]), x[0])):
-            shorter = spread[next(name[i:] for i in range(1, len(name) + 1) if name[i:] in spread)]
-            if np.sum(n * np.log(n / total / shorter[seen])) > divergence * len(n) * np.log(total):
-                own = shorter * (strength / (total + strength))
-                own[seen] += n / (total + strength)
-                spread[name] = own
-        states = sorted({name[:i] for name in spread for i in range(len(name) + 1)}, key=lambda x: (len(x), x))
-        number = {name: i for i, name in enumerate(states)}
-        longer: dict[int, list[int]] = {}
-        for name in states[1:]:
-            longer.setdefault(number[name[:-1]], []).append(number[name])
-        self.next = np.zeros((len(states), len(base)), np.int32)
-        self.gain = np.zeros((len(states), len(base)), np.float32)
-        for i, name in enumerate(states):
-            suffix = next((number[name[k:]] for k in range(1, len(name)) if name[k:] in number), 0)
-            self.next[i] = self.next[suffix]
-            self.gain[i] = np.log10(spread[name] / base) if name in spread else self.gain[suffix]
-            for child in longer.get(i, ()):
-                self.next[i, states[child][-1]] = child
-
-
-def gains(following: np.ndarray, gain: np.ndarray, signs: np.ndarray, lanes: int = 8192) -> np.ndarray:
-    """Gain of each sign after the ones before it, from a tree's tables.
-
-    The signs are cut into ``lanes`` stretches that advance together.  Each first
-    reads the ``DEPTH`` signs before it, which settle the state it starts in.
+def sequence_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
+    """Sequences of two and more tokens that occur ``least`` times or more.
+
+    ``size`` is the number of tokens and ``n`` the number of occurrences.  ``key`` stands for the sequence,
+    ``context`` for all but its last token and ``shorter`` for all but its first.
     """
-    width = gain.shape[1]
-    lanes = max(1, min(lanes, len(signs) // 64))
-    steps = -(-len(signs) // lanes)
-    padded = np.full(DEPTH + lanes * steps, END, np.uint16)
-    padded[DEPTH : DEPTH + len(signs)] = signs
-    following, gain = (following * width).ravel(), gain.ravel()
-    places, state, made = np.arange(lanes) * steps, np.zeros(lanes, np.int32), np.empty((steps, lanes), np.float32)
-    for step in range(steps + DEPTH):
-        at = state + padded[places + step]
-        if step >= DEPTH:
-            made[step - DEPTH] = gain.take(at)
-        state = following.take(at)
-    return made.T.ravel()[: len(signs)]
-
-
-def learn(docs: DataFrame, common: np.ndarray, base: np.ndarray, share: float = 1 / 5_000) -> SuffixTree:
-    """Learn a tree from the texts, with signs for the ``common`` words and their ``base`` probabilities.
-
-    Contexts below ``share`` of all tokens are not considered, so there are at most ``1 / share`` of each length.
+    docs = docs.select("text")
+    frequent = frequent_sequences(docs, Tokens, least, bits, [2])
+    frequent += frequent_sequences(docs, Tokens, least, bits, list(range(3, DEPTH + 2)), frequent[0])
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=16 << 20):
+            tokens = Tokens(batch, bits)
+            for size, table in enumerate(shared.value, 2):
+                at = np.flatnonzero(marked(table, tokens.places(size)))
+                if not len(at):
+                    break
+                keys, parts = chained(tokens.keys, size), chained(tokens.keys, size - 1)
+                first, n = _distinct(keys[at])
+                first = at[first]
+                longs = {"key": keys[first], "context": parts[first], "shorter": parts[first + 1]}
+                yield pa.record_batch({"size": pa.array(np.full(len(n), size, np.int32))} | {name: pa.array(x.view(np.int64)) for name, x in longs.items()} | {"n": pa.array(n)})
+
+    found = docs.mapInArrow(count, "size int, key long, context long, shorter long, n long")
+    return found.groupBy("size", "key", "context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+
+
+def grow(sequences: DataFrame, tokens: DataFrame, divergence: float, strength: float) -> DataFrame:
+    """The tree as a table: ``key`` of a sequence, its occurrences ``n``, and the ``value`` it adds to the log10 probability of a text.
+
+    ``tokens`` has ``key``, ``n`` and ``p``, the base model's probability.
+
+    After a context, a sequence that occurs ``n`` times has the probability ``n / (total + strength)``, and
+    what is left over is shared out as the longest retained suffix says.  A context is retained if
+    the log-likelihood it gains by this exceeds ``divergence`` times the logarithm of its total for each
+    sequence.  It then adds the logarithm of what it leaves over wherever it occurs, and
+    each of its sequences adds the difference between that and its own gain.
     """
-    runs = stored(_counted(docs, _sign_runs(common)))
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    depths = F.explode(F.sequence(F.lit(1), F.lit(DEPTH)))
-    context = F.expr(f"shiftrightunsigned(key, {SIGN_BITS}) & (shiftleft(1L, {SIGN_BITS} * depth) - 1)").alias("context")
-    sign = F.expr(f"key & {(1 << SIGN_BITS) - 1}").alias("sign")
-    by_sign = runs.select("key", "n", depths.alias("depth")).groupBy("depth", context, sign).agg(F.sum("n").alias("n"))
-    # A context has at most as many rows here as there are signs.
-    kept = by_sign.groupBy("depth", "context").agg(F.sum("n").alias("total"), F.collect_list("sign").alias("signs"), F.collect_list("n").alias("counts"))
-    contexts = []
-    for row in kept.filter(F.col("total") >= share * total).collect():
-        name = tuple(row.context >> SIGN_BITS * i & (1 << SIGN_BITS) - 1 for i in reversed(range(row.depth)))
-        contexts.append((name, row.total, np.array(row.signs), np.array(row.counts)))
-    return SuffixTree(base, contexts)
-
-
-def _summed(values: np.ndarray, first: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.float64)])
-    return np.diff(total[np.append(first, len(values))])
-
-
-def score_documents(docs: DataFrame, training: DataFrame, frequent: float = 1 / 200_000, common: float = 1 / 500) -> DataFrame:
+    known, values = tokens, []
+    for size in range(2, DEPTH + 2):
+        seen = sequences.filter(F.col("size") == size).drop("size")
+        totals = seen.groupBy("context").agg(F.sum("n").alias("followed"), F.count("*").alias("kinds"))
+        totals = totals.join(known.select(F.col("key").alias("context"), F.col("n").alias("total")), "context")
+        left = 1 - F.col("followed") / (F.col("total") + strength)
+        before = known.select(F.col("key").alias("shorter"), F.col("p").alias("before"))
+        rows = seen.join(totals.withColumn("left", left), "context").join(before, "shorter")
+        rows = stored(rows.drop("shorter").withColumn("p", F.col("n") / (F.col("total") + strength) + F.col("left") * F.col("before")))
+        contexts = rows.groupBy("context", "total", "followed", "kinds", "left").agg(F.sum(F.col("n") * F.log(F.col("p") / F.col("before"))).alias("gain"))
+        gain = F.col("gain") + (F.col("total") - F.col("followed")) * F.log("left")
+        retained = stored(contexts.filter(gain > divergence * F.col("kinds") * F.log("total")).select("context", "total", F.log10("left").alias("value")))
+        judged = rows.join(retained.select("context", "value"), "context", "left")
+        known = stored(judged.select("key", "n", F.when(F.col("value").isNull(), F.col("before")).otherwise(F.col("p")).alias("p"), (F.log10(F.col("p") / F.col("before")) - F.col("value")).alias("value")))
+        values += [known.filter("value is not null").select("key", "n", "value"), retained.select(F.col("context").alias("key"), F.col("total").alias("n"), "value")]
+    return reduce(DataFrame.unionByName, values).groupBy("key").agg(F.max("n").alias("n"), F.sum("value").alias("value"))
+
+
+def _marks(keys: DataFrame, bits: int) -> np.ndarray:
+    """A table of bits that marks both places of each ``key``."""
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        table = np.zeros(1 << bits, np.uint8)
+        for batch in batches:
+            for places in two_places(batch.column("key").to_numpy().view(np.uint64), bits):
+                table[places] = 1
+        return table
+
+    return summed(keys.select("key"), fill, 1 << bits, lambda total: np.packbits(total > 0))
+
+
+def score_documents(
+    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 0.5, strength: float = 1.0, frequent: float = 1 / 200_000, bits: int = 25
+) -> DataFrame:
     """Score each document with a model learned from ``training``.
 
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (those that
@@ -195,63 +167,68 @@ def score_documents(docs: DataFrame, training: DataFrame, frequent: float = 1 /
     have none, are added up into one.  With no training text every token is
     unknown, and both scores take it as certain.
 
-    Words with at least the share ``common`` of all tokens have a sign in the tree.
-    Those below the share ``frequent`` find their counts in a join; this changes
-    no result.
+    ``least``, ``divergence`` and ``strength`` shape the tree (see ``grow``).  Words and sequences with at least
+    the share ``frequent`` of all tokens are sent to every task, and tables of fixed size have ``2 ** bits``
+    places; neither changes a score.
     """
     spark = docs.sparkSession
-    counts = stored(_counted(training, _token_keys))
+    counts = stored(token_counts(training))
     size = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     floor = max(size.tokens + 0.5 * (size.distinct + 1), 0.5)
-    known = np.array(sorted((r.key, r.n) for r in counts.filter((F.col("n") >= frequent * size.tokens) | (F.col("key") == int(END_KEY))).collect()), np.int64).reshape(-1, 2)
-    signed = known[(known[:, 1] >= common * size.tokens) & (known[:, 0] != END_KEY.astype(np.int64))]
-    shares = (np.concatenate([known[known[:, 0] == END_KEY.astype(np.int64), 1][:1], signed[:, 1]]) + 0.5) / floor
-    tree = learn(training, signed[:, 0], np.concatenate([[max(1 - shares.sum(), 0.5 / floor)], shares])) if size.tokens else SuffixTree(np.ones(2), [])
-    shared = spark.sparkContext.broadcast((tree.next, tree.gain, signed[:, 0], known))
-
-    def looked_up(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which tokens are frequent, and log10 of their probability in the base model."""
-        known = shared.value[3]
-        if not len(known):
+    base = (F.coalesce("n", F.lit(0)) + 0.5) / floor
+    tree = stored(grow(stored(sequence_counts(training, least, bits)), counts.withColumn("p", base), divergence, strength))
+    often = F.col("n") >= frequent * size.tokens
+
+    def listed(rows: list) -> np.ndarray:
+        return np.array(sorted(map(tuple, rows)), [("key", np.int64), ("value", np.float64)])
+
+    words = listed(counts.filter(often).select("key", F.log10(base)).collect())
+    sequences = listed(tree.filter(often).select("key", "value").collect())
+    shared = spark.sparkContext.broadcast((words, sequences, _marks(tree.filter(~often), bits)))
+
+    def looked_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys are in a table, and their values."""
+        if not len(table):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(known[:, 0], keys.view(np.int64)), len(known) - 1)
-        hit = known[at, 0] == keys.view(np.int64)
-        return hit, np.where(hit, np.log10((known[:, 1] + 0.5) / floor)[at], 0.0)
+        at = np.minimum(np.searchsorted(table["key"], keys.view(np.int64)), len(table) - 1)
+        hit = table["key"][at] == keys.view(np.int64)
+        return hit, np.where(hit, table["value"][at], 0.0)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row for each text with all that is frequent, and an open one for each other word or marked sequence."""
+        words, sequences, marks = shared.value
         for batch in slices(batches, size=4 << 20):
-            words = split(batch.column("text"), fold=True)
-            hit, terms = looked_up(words.keys())
-            end_hit, end_terms = looked_up(np.full(len(batch), END_KEY))
-            following, gain, common_keys, _ = shared.value
-            signs, begins = _signs(words, common_keys)
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "n_tokens": pa.array(words.counts + 1),
-                "n_known": pa.array(_summed(hit, words.first[:-1]).astype(np.int64) + end_hit),
-                "base_score": pa.array(_summed(terms, words.first[:-1]) + end_terms),
-                "gain": pa.array(_summed(np.where(_own(signs, begins), gains(following, gain, signs), 0.0), begins)),
-            })
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=4 << 20):
-            words = split(batch.column("text"), fold=True)
-            keys = np.concatenate([words.keys(), np.full(len(batch), END_KEY)])
-            text_of = np.concatenate([words.text_of, np.arange(len(batch))])
-            left = np.flatnonzero(~looked_up(keys)[0])
-            yield pa.record_batch({"doc_id": batch.column("doc_id").take(pa.array(text_of[left])), "key": pa.array(keys[left].view(np.int64))})
-
-    texts = docs.select("doc_id", "text")
-    count = F.coalesce("n", F.lit(0))
-    others = texts.mapInArrow(rare, "doc_id long, key long").join(counts, "key", "left").select(
-        "doc_id", F.lit(0).alias("n_tokens"), (count > 0).cast("long").alias("n_known"), F.log10((count + 0.5) / floor).alias("base_score"), F.lit(0.0).alias("gain")
-    )
-    whole = texts.mapInArrow(scored, "doc_id long, n_tokens long, n_known long, base_score double, gain double")
-    base, gain = F.sum("base_score"), F.sum("gain")
-    return whole.unionByName(others).groupBy("doc_id").agg(
+            tokens, texts = Tokens(batch), len(batch)
+            hit, terms = looked_up(words, tokens.keys)
+            gain, owners, keys = np.zeros(texts), [tokens.text_of[~hit]], [tokens.keys[~hit]]
+            for length in range(1, DEPTH + 2):
+                first = tokens.whole(length)
+                if not len(first):
+                    break
+                runs, owner = chained(tokens.keys, length)[first], tokens.text_of[first]
+                found, values = looked_up(sequences, runs)
+                gain += np.bincount(owner, values, texts)
+                if length > 1:  # single words that are not frequent are open already
+                    one, other = two_places(runs, bits)
+                    left = ~found & marked(marks, one) & marked(marks, other)
+                    owners.append(owner[left])
+                    keys.append(runs[left])
+            whole = {"n_tokens": tokens.counts, "n_known": np.bincount(tokens.text_of, hit, texts).astype(np.int64), "base_score": np.bincount(tokens.text_of, terms, texts), "gain": gain}
+            owner, key = np.concatenate([np.arange(texts), *owners]), np.concatenate([np.zeros(texts, np.uint64), *keys])
+            place = np.arange(len(key)) - texts
+            yield pa.record_batch(
+                {"doc_id": batch.column("doc_id").take(pa.array(owner)), "key": pa.array(np.where(place < 0, place, key.view(np.int64))), "is_open": pa.array(place >= 0), "is_word": pa.array((place >= 0) & (place < len(keys[0])))}
+                | {name: pa.array(np.concatenate([x, np.zeros(len(key) - texts, x.dtype)])) for name, x in whole.items()}
+            )
+
+    found = counts.select("key", F.col("n").alias("count")).join(tree.select("key", "value"), "key", "full").withColumn("is_open", F.lit(True))
+    texts = docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, key long, is_open boolean, is_word boolean, n_tokens long, n_known long, base_score double, gain double")
+    count, word = F.coalesce("count", F.lit(0)), F.col("is_word")
+    base_score = F.sum(F.col("base_score") + F.when(word, F.log10((count + 0.5) / floor)).otherwise(0))
+    return texts.join(found, ["is_open", "key"], "left").groupBy("doc_id").agg(
         F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"),
+        F.sum(F.col("n_known") + (word & (count > 0)).cast("long")).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
-        base.alias("base_score"),
-        (base + gain).alias("score"),
+        base_score.alias("base_score"),
+        (base_score + F.sum(F.col("gain") + F.coalesce("value", F.lit(0)))).alias("score"),
     )

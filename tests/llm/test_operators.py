@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -12,7 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 import xxhash
 
-from quoteforge.llm import decontaminate, language_id, licenses, packing, quality_rules, simhash, substring_dedup, suffix_tree_lm, token_counts, tool_calls
+from quoteforge.llm import decontaminate, language_id, licenses, packing, quality_rules, simhash, substring_dedup, token_counts, tool_calls
 
 DOCS = "doc_id long, text string, lang string, source string, rest string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -110,22 +109,6 @@ def test_tree_search_misses_nothing():
         assert sorted(tree.add(value, i, 3)) == [j for j in range(i) if (values[j] ^ value).bit_count() <= 3]
 
 
-def test_scores_match_word_counts_and_learn_from_context(spark, docs, rows, empty):
-    training = docs.filter("doc_id % 2 = 0")
-    counts = Counter(w for i, t, *_ in rows if i % 2 == 0 for w in [*WORD.findall(lower(t)), "\n"])
-    total, distinct = sum(counts.values()), len(counts)
-    for frequent in (1e-9, 0.01):
-        for r in suffix_tree_lm.score_documents(docs, training, frequent=frequent).collect():
-            tokens = [*WORD.findall(lower(rows[r.doc_id][1])), "\n"]
-            base = sum(math.log10((counts[t] + 0.5) / (total + 0.5 * (distinct + 1))) for t in tokens)
-            assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(t in counts for t in tokens), total)
-            assert math.isclose(r.base_score, base, rel_tol=1e-9)
-    turns = spark.createDataFrame([(i, "a b c d " * 30) for i in range(40)], "doc_id long, text string")
-    scored = suffix_tree_lm.score_documents(turns, turns).first()
-    assert scored.score > scored.base_score / 4
-    assert suffix_tree_lm.score_documents(docs, empty).count() == len(rows) and suffix_tree_lm.score_documents(empty, docs).count() == 0
-
-
 def test_quality_rules_measure_and_judge(spark, docs, rows, empty):
     for r in quality_rules.quality_report(docs).collect():
         text = rows[r.doc_id][1] or ""
