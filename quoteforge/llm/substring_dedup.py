@@ -29,11 +29,13 @@ from pyspark.sql import functions as F
 from quoteforge.llm.tables import carried, restored, schema_with
 from quoteforge.llm.words import Words, chained, slices, split, without
 
-SPANS = "doc_id long, start int, stop int"
+SPANS = "doc_id long, text_key int, start int, stop int"
+# Tells texts apart that share a ``doc_id``.
+TEXT_KEY = "cast(xxhash64(text) & 2147483647 as int)"
 
 
-def _span_batch(doc, start, stop) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
+def _span_batch(doc, text_key, start, stop) -> pa.RecordBatch:
+    return pa.record_batch({"doc_id": pa.array(doc, pa.int64()), "text_key": pa.array(text_key, pa.int32()), "start": pa.array(start, pa.int32()), "stop": pa.array(stop, pa.int32())})
 
 
 def _packed(table: pa.RecordBatch) -> bytes:
@@ -81,10 +83,10 @@ def _runs(window: int, minimiser: int, buckets: int):
             if not len(first):
                 continue
             # The earliest document comes first, so that it keeps a run which others repeat.
-            doc_ids = batch.column("doc_id").to_numpy()[text_of[first]]
+            doc_ids, text_keys = (batch.column(c).to_numpy()[text_of[first]] for c in ("doc_id", "text_key"))
             if np.any(np.diff(doc_ids) < 0):
                 order = np.argsort(doc_ids, kind="stable")
-                first, last, doc_ids = first[order], last[order], doc_ids[order]
+                first, last, doc_ids, text_keys = first[order], last[order], doc_ids[order], text_keys[order]
             at = first - words.first[text_of[first]]
             packed = [spaced[a:b] for a, b in zip(starts[first].tolist(), (starts[last] - 1).tolist())]
             seen: dict[bytes, int] = {}
@@ -92,12 +94,12 @@ def _runs(window: int, minimiser: int, buckets: int):
             earliest = np.flatnonzero(origin == np.arange(len(origin)))
             later = (doc_ids != doc_ids[origin]) | (at != at[origin])
             if later.any():
-                spans = _span_batch(doc_ids[later], at[later], (at + last - first)[later])
+                spans = _span_batch(doc_ids[later], text_keys[later], at[later], (at + last - first)[later])
                 yield pa.record_batch({"bucket": pa.array([-1 - int(first[later][0])], pa.int64()), "packed": pa.array([_packed(spans)], pa.binary())})
             bucket = (least[first[earliest]] % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
             bucket, chosen = bucket[order], earliest[order]
-            rows = pa.record_batch({"text": pa.array([packed[i] for i in chosen.tolist()], pa.binary()), "doc_id": pa.array(doc_ids[chosen]), "at": pa.array(at[chosen].astype(np.int32))})
+            rows = pa.record_batch({"text": pa.array([packed[i] for i in chosen.tolist()], pa.binary()), "doc_id": pa.array(doc_ids[chosen]), "text_key": pa.array(text_keys[chosen]), "at": pa.array(at[chosen].astype(np.int32))})
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
             blobs = [_packed(rows.slice(a, b - a)) for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             yield pa.record_batch({"bucket": pa.array(bucket[cuts[:-1]]), "packed": pa.array(blobs, pa.binary())})
@@ -140,16 +142,17 @@ def _repeats(window: int):
         opens[1:] = (np.diff(found) != 1) | (np.diff(run[todo[found]]) != 0)
         first = found[opens]
         last = found[np.roll(opens, -1)] if len(found) else first
-        return pa.Table.from_batches([_span_batch(doc[first], at[first], at[last] + window)])
+        text_key = runs.column("text_key").to_numpy()[run[todo[first]]]
+        return pa.Table.from_batches([_span_batch(doc[first], text_key, at[first], at[last] + window)])
 
     return find
 
 
 def repeated_spans(docs: DataFrame, window: int = 20, minimiser: int = 3, buckets_per_partition: int = 8) -> DataFrame:
-    """Word spans that repeat an earlier passage: ``doc_id``, ``start``, ``stop`` (exclusive), possibly overlapping."""
+    """Word spans that repeat an earlier passage: ``doc_id``, ``text_key``, ``start``, ``stop`` (exclusive), possibly overlapping."""
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = (
-        docs.select("doc_id", "text")
+        docs.select("doc_id", "text", F.expr(TEXT_KEY).alias("text_key"))
         .filter("doc_id is not null and text is not null")
         .mapInArrow(_runs(window, minimiser, partitions * buckets_per_partition), "bucket long, packed binary")
     )
@@ -176,17 +179,17 @@ def _cut(with_text: bool):
                 n_removed.append(len(words) - len(left))
                 digests.append(hashlib.sha256(b" ".join(left)).hexdigest())
             made = {"n_words": pa.array(n_words, pa.int64()), "n_removed": pa.array(n_removed, pa.int64()), "kept_sha256": pa.array(digests, pa.string())}
-            columns = {n: batch.column(n) for n in batch.schema.names if n not in ("spans", "text")}
+            columns = {n: batch.column(n) for n in batch.schema.names if n not in ("spans", "text", "text_key")}
             yield pa.record_batch(columns | ({"text": pa.array(texts, pa.string())} if with_text else {}) | made)
 
     return cut
 
 
 def _without_repeats(docs: DataFrame, window: int, with_text: bool) -> DataFrame:
-    spans = repeated_spans(docs, window).groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    spans = repeated_spans(docs, window).groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     others = [c for c in docs.columns if c != "text"]
     schema = schema_with(docs, others, "text string, " * with_text + "n_words long, n_removed long, kept_sha256 string")
-    return docs.join(spans, "doc_id", "left").mapInArrow(_cut(with_text), schema)
+    return docs.withColumn("text_key", F.expr(TEXT_KEY)).join(spans, ["doc_id", "text_key"], "left").mapInArrow(_cut(with_text), schema)
 
 
 def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -196,7 +199,8 @@ def cut_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     document shorter than a window is never cut.  Documents without a ``doc_id`` have
     no place in the order: they are returned uncut and cut nothing.  Rows that repeat
     a ``doc_id`` and text are one document given twice: they are cut alike, and not
-    for being the same.  An empty table gives an empty result.
+    for being the same.  Different texts under one ``doc_id`` are cut each for its own
+    repeats, and not for a passage that stands at the same place in both.  An empty table gives an empty result.
     """
     return restored(_without_repeats(carried(docs), window, True), docs)
 

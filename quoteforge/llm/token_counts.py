@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,9 +26,22 @@ from quoteforge.llm.words import slices
 
 # The split pattern that the byte-level vocabularies in use here were made with.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The pattern looks ahead from white space and overflows its stack on very long runs of it.
+LONG_GAP = re.compile(r"[^\S\x1c-\x1f]{10000,}")
 SCHEMA = "doc_id long, section int, first_char long, last_char long, n_tokens long"
 
 
+def encoded(text: str, words, gaps) -> list[int]:
+    """The tokens of a text.  ``words`` encodes it by the pattern, ``gaps`` takes a very long run of white space as the one piece that it is."""
+    tokens, at = [], 0
+    for gap in LONG_GAP.finditer(text):
+        # The last white space before a word is left to the word.
+        stop = gap.end() - (gap.end() < len(text))
+        tokens += words(text[at : gap.start()]) + gaps(text[gap.start() : stop])
+        at = stop
+    return tokens + words(text[at:])
+
+
 def section_of(ends: np.ndarray, edges: np.ndarray, rule: str) -> np.ndarray:
     """Section of each token, from the tokens' ends and the sections' starts (and the last end), all in bytes."""
     starts = np.concatenate([[0], ends[:-1]])
@@ -60,7 +74,7 @@ def count_by_line(docs: DataFrame, vocabulary: str | None = None, rule: str = "f
         import tiktoken
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.splitlines())}
-        encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        words, gaps = (tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for pattern in (PATTERN, "(?s).+"))
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         sizes[list(ranks.values())] = [len(token) for token in ranks]
         for batch in slices(batches, size=2 << 20):
@@ -68,7 +82,7 @@ def count_by_line(docs: DataFrame, vocabulary: str | None = None, rule: str = "f
             lengths = []
             for text in batch.column("text").to_pylist():
                 raw = np.frombuffer((text or "").encode(), np.uint8)
-                ends = np.cumsum(sizes[np.array(encoding.encode_ordinary(text or ""), np.int64)])
+                ends = np.cumsum(sizes[np.array(encoded(text or "", words, gaps), np.int64)])
                 breaks = np.flatnonzero(raw == 10) + 1
                 edges = np.unique(np.concatenate([[0], breaks, [len(raw)]]))
                 count = max(len(edges) - 1, 1)

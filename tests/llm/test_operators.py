@@ -77,6 +77,12 @@ def test_rows_given_twice_do_not_cut_each_other(spark):
     assert sorted((r.doc_id or 0, r.n_removed) for r in substring_dedup.repeat_report(twice).collect()) == [(0, 0), (1, 0), (1, 0), (2, 50)]
 
 
+def test_texts_that_share_an_id_are_cut_on_their_own(spark):
+    text, other = (" ".join(f"{name}{i}" for i in range(50)) for name in "ab")
+    given = spark.createDataFrame([(1, text, "x"), (2, text, "y"), (2, other, "z")], "doc_id long, text string, text_key string")
+    assert {(r.doc_id, r.text_key): r.text for r in substring_dedup.cut_repeats(given).collect()} == {(1, "x"): text, (2, "y"): "", (2, "z"): other}
+
+
 def test_simhash_matches_brute_force(docs, rows, empty):
     found = {r.doc_id: r for r in simhash.near_duplicates(docs).collect()}
     prints = {}
@@ -190,6 +196,22 @@ def test_line_tokens_add_up(docs, rows, rule):
     assert all(one[i] == sum(r.n_tokens for r in lines[i]) for i, text, *_ in rows if "\n" not in (text or ""))
 
 
+def test_very_long_gaps_are_counted(spark):
+    """Runs that the pattern can still take whole give the same tokens both ways."""
+    import os
+
+    import tiktoken
+    from tiktoken.load import load_tiktoken_bpe
+
+    ranks = load_tiktoken_bpe(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    words, gaps = (tiktoken.Encoding("x", pat_str=p, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for p in (token_counts.PATTERN, "(?s).+"))
+    for text in ("one" + " " * 20_000 + "two", " \n" * 10_000, "\t" * 15_000 + "!" + "\xa0" * 15_000 + "x", "a" + " " * 12_000 + "\x1cb"):
+        assert token_counts.encoded(text, words, gaps) == words(text)
+    docs = spark.createDataFrame([(1, "one" + " " * 2_000_000 + "two"), (2, "\n" * 1_200_000)], "doc_id long, text string")
+    lines = {r.doc_id: (r.lines, r.tokens) for r in token_counts.count_by_line(docs).groupBy("doc_id").agg({"section": "count", "n_tokens": "sum"}).toDF("doc_id", "lines", "tokens").collect()}
+    assert lines[1][0] == 1 and lines[2][0] == 1_200_000 and lines[1][1] > 2 and lines[2][1] > 0
+
+
 def test_tokens_on_an_edge_follow_the_rule():
     import numpy as np
 
