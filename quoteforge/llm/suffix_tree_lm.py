@@ -19,6 +19,8 @@ frequent words and sequences, of which there can only be a few, are sent to ever
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections.abc import Iterator
 from functools import reduce
 
@@ -76,7 +78,7 @@ def token_counts(docs: DataFrame) -> DataFrame:
     """How often (``n``) each token (``key``) occurs in the texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=16 << 20):
+        for batch in slices(batches, size=8 << 20):
             keys = Tokens(batch).keys
             first, n = _distinct(keys)
             yield pa.record_batch({"key": pa.array(keys[first].view(np.int64)), "n": pa.array(n)})
@@ -91,25 +93,50 @@ def sequence_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
     ``context`` for all but its last token and ``shorter`` for all but its first.
     """
     docs = docs.select("text")
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
     frequent = frequent_sequences(docs, Tokens, least, bits, [2])
     frequent += frequent_sequences(docs, Tokens, least, bits, list(range(3, DEPTH + 2)), frequent[0])
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=16 << 20):
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The sequences of each bucket as numbers of words, with a list of these words, compressed."""
+        for batch in slices(batches, size=8 << 20):
             tokens = Tokens(batch, bits)
+            words, number = np.unique(tokens.keys, return_inverse=True)
             for size, table in enumerate(shared.value, 2):
                 at = np.flatnonzero(marked(table, tokens.places(size)))
                 if not len(at):
                     break
-                keys, parts = chained(tokens.keys, size), chained(tokens.keys, size - 1)
-                first, n = _distinct(keys[at])
-                first = at[first]
-                longs = {"key": keys[first], "context": parts[first], "shorter": parts[first + 1]}
-                yield pa.record_batch({"size": pa.array(np.full(len(n), size, np.int32))} | {name: pa.array(x.view(np.int64)) for name, x in longs.items()} | {"n": pa.array(n)})
-
-    found = docs.mapInArrow(count, "size int, key long, context long, shorter long, n long")
-    return found.groupBy("size", "key", "context", "shorter").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
+                keys = chained(tokens.keys, size)[at]
+                first, n = _distinct(keys)
+                bucket = (keys[first] % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                first, n, bucket = at[first[order]], n[order], bucket[order]
+                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+                packed = []
+                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                    used, local = np.unique(number[first[a:b] + np.arange(size)[:, None]], return_inverse=True)
+                    packed.append(pickle.dumps((words[used], local.reshape(size, -1).astype(np.min_scalar_type(len(used))), n[a:b].astype(np.min_scalar_type(n[a:b].max())))))
+                yield pa.record_batch({"bucket": pa.array(bucket[edges[:-1]] * (DEPTH + 2) + size), "packed": pa.array([zlib.compress(x, 1) for x in packed], pa.binary())})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The counts of all sequences in one bucket, which have one size."""
+        size, parts = 0, []
+        for batch in batches:
+            size = batch.column("bucket")[0].as_py() % (DEPTH + 2)
+            for packed in batch.column("packed").to_pylist():
+                words, number, n = pickle.loads(zlib.decompress(packed))
+                tokens = words[number.T.ravel()]
+                part = chained(tokens, size - 1)
+                parts.append(np.stack([chained(tokens, size)[::size], part[::size], part[1::size], n.astype(np.uint64)]))
+        longs = np.concatenate(parts, axis=1)
+        longs = longs[:, np.argsort(longs[0], kind="stable")]
+        first = np.flatnonzero(np.diff(longs[0], prepend=~longs[0, :1]))
+        n = np.add.reduceat(longs[3], first)
+        columns = dict(zip(("key", "context", "shorter", "n"), [*longs[:3, first[n >= least]], n[n >= least]]))
+        yield pa.record_batch({"size": pa.array(np.full(len(columns["n"]), size, np.int32))} | {name: pa.array(x.view(np.int64)) for name, x in columns.items()})
+
+    return docs.mapInArrow(pack, "bucket long, packed binary").groupBy("bucket").applyInArrow(add, "size int, key long, context long, shorter long, n long")
 
 
 def grow(sequences: DataFrame, tokens: DataFrame, divergence: float, strength: float) -> DataFrame:
@@ -155,7 +182,7 @@ def _marks(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 0.5, strength: float = 1.0, frequent: float = 1 / 200_000, bits: int = 25
+    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 0.5, strength: float = 1.0, frequent: float = 1 / 1_000_000, bits: int = 25
 ) -> DataFrame:
     """Score each document with a model learned from ``training``.
 
@@ -179,20 +206,22 @@ def score_documents(
     tree = stored(grow(stored(sequence_counts(training, least, bits)), counts.withColumn("p", base), divergence, strength))
     often = F.col("n") >= frequent * size.tokens
 
-    def listed(rows: list) -> np.ndarray:
-        return np.array(sorted(map(tuple, rows)), [("key", np.int64), ("value", np.float64)])
+    def listed(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        table = rows.toArrow().sort_by("key")
+        return table.column("key").to_numpy(), table.column("value").to_numpy()
 
-    words = listed(counts.filter(often).select("key", F.log10(base)).collect())
-    sequences = listed(tree.filter(often).select("key", "value").collect())
+    words = listed(counts.filter(often).select("key", F.log10(base).alias("value")))
+    sequences = listed(tree.filter(often).select("key", "value"))
     shared = spark.sparkContext.broadcast((words, sequences, _marks(tree.filter(~often), bits)))
 
-    def looked_up(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are in a table, and their values."""
-        if not len(table):
+        listed, values = table
+        if not len(listed):
             return np.zeros(len(keys), bool), np.zeros(len(keys))
-        at = np.minimum(np.searchsorted(table["key"], keys.view(np.int64)), len(table) - 1)
-        hit = table["key"][at] == keys.view(np.int64)
-        return hit, np.where(hit, table["value"][at], 0.0)
+        at = np.minimum(np.searchsorted(listed, keys.view(np.int64)), len(listed) - 1)
+        hit = listed[at] == keys.view(np.int64)
+        return hit, np.where(hit, values[at], 0.0)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with all that is frequent, and an open one for each other word or marked sequence."""
@@ -214,21 +243,25 @@ def score_documents(
                     owners.append(owner[left])
                     keys.append(runs[left])
             whole = {"n_tokens": tokens.counts, "n_known": np.bincount(tokens.text_of, hit, texts).astype(np.int64), "base_score": np.bincount(tokens.text_of, terms, texts), "gain": gain}
+            whole = pa.StructArray.from_arrays([pa.array(x) for x in whole.values()], list(whole))
             owner, key = np.concatenate([np.arange(texts), *owners]), np.concatenate([np.zeros(texts, np.uint64), *keys])
             place = np.arange(len(key)) - texts
-            yield pa.record_batch(
-                {"doc_id": batch.column("doc_id").take(pa.array(owner)), "key": pa.array(np.where(place < 0, place, key.view(np.int64))), "is_open": pa.array(place >= 0), "is_word": pa.array((place >= 0) & (place < len(keys[0])))}
-                | {name: pa.array(np.concatenate([x, np.zeros(len(key) - texts, x.dtype)])) for name, x in whole.items()}
-            )
+            yield pa.record_batch({
+                "doc_id": batch.column("doc_id").take(pa.array(owner)),
+                "key": pa.array(np.where(place < 0, place, key.view(np.int64))),
+                "is_open": pa.array(place >= 0),
+                "is_word": pa.array((place >= 0) & (place < len(keys[0]))),
+                "whole": pa.concat_arrays([whole, pa.nulls(len(key) - texts, whole.type)]),
+            })
 
     found = counts.select("key", F.col("n").alias("count")).join(tree.select("key", "value"), "key", "full").withColumn("is_open", F.lit(True))
-    texts = docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, key long, is_open boolean, is_word boolean, n_tokens long, n_known long, base_score double, gain double")
+    texts = docs.select("doc_id", "text").mapInArrow(scored, "doc_id long, key long, is_open boolean, is_word boolean, whole struct<n_tokens: long, n_known: long, base_score: double, gain: double>")
     count, word = F.coalesce("count", F.lit(0)), F.col("is_word")
-    base_score = F.sum(F.col("base_score") + F.when(word, F.log10((count + 0.5) / floor)).otherwise(0))
+    base_score = F.sum(F.when(word, F.log10((count + 0.5) / floor)).otherwise(F.coalesce("whole.base_score", F.lit(0))))
     return texts.join(found, ["is_open", "key"], "left").groupBy("doc_id").agg(
-        F.sum("n_tokens").alias("n_tokens"),
-        F.sum(F.col("n_known") + (word & (count > 0)).cast("long")).alias("n_known"),
+        F.sum("whole.n_tokens").alias("n_tokens"),
+        F.sum(F.coalesce("whole.n_known", F.lit(0)) + (word & (count > 0)).cast("long")).alias("n_known"),
         F.lit(size.tokens).cast("long").alias("train_tokens"),
         base_score.alias("base_score"),
-        (base_score + F.sum(F.col("gain") + F.coalesce("value", F.lit(0)))).alias("score"),
+        (base_score + F.sum(F.coalesce("whole.gain", "value", F.lit(0)))).alias("score"),
     )
