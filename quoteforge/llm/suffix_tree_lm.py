@@ -99,42 +99,53 @@ def sequence_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The sequences of each bucket as numbers of words, with a list of these words, compressed."""
+        """From each token on its longest frequent sequence, which holds the shorter ones, as numbers in a list of words."""
         for batch in slices(batches, size=8 << 20):
             tokens = Tokens(batch, bits)
-            words, number = np.unique(tokens.keys, return_inverse=True)
+            length, whole = np.ones(len(tokens.keys), np.uint8), np.zeros(len(tokens.keys), np.uint64)
             for size, table in enumerate(shared.value, 2):
-                at = np.flatnonzero(marked(table, tokens.places(size)))
+                at = np.flatnonzero(marked(table, tokens.places(size)) & (length == size - 1))
                 if not len(at):
                     break
-                keys = chained(tokens.keys, size)[at]
-                first, n = _distinct(keys)
-                bucket = (keys[first] % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                first, n, bucket = at[first[order]], n[order], bucket[order]
-                edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
-                packed = []
-                for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                    used, local = np.unique(number[first[a:b] + np.arange(size)[:, None]], return_inverse=True)
-                    packed.append(pickle.dumps((words[used], local.reshape(size, -1).astype(np.min_scalar_type(len(used))), n[a:b].astype(np.min_scalar_type(n[a:b].max())))))
-                yield pa.record_batch({"bucket": pa.array(bucket[edges[:-1]] * (DEPTH + 2) + size), "packed": pa.array([zlib.compress(x, 1) for x in packed], pa.binary())})
+                length[at], whole[at] = size, chained(tokens.keys, size)[at]
+            at = np.flatnonzero(length > 1)
+            if not len(at):
+                continue
+            first, n = _distinct(whole[at])
+            first = at[first]
+            # Sequences with the same first two tokens meet in one bucket.
+            bucket = (chained(tokens.keys, 2)[first] % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            first, n, bucket = first[order], n[order], bucket[order]
+            edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+            steps, packed = np.arange(DEPTH + 1)[:, None], []
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                inside = steps < length[first[a:b]]
+                words, number = np.unique(tokens.keys[np.minimum(first[a:b] + steps, len(tokens.keys) - 1)][inside], return_inverse=True)
+                parts = words, number.astype(np.min_scalar_type(len(words))), length[first[a:b]], n[a:b].astype(np.min_scalar_type(n[a:b].max()))
+                packed.append(zlib.compress(pickle.dumps(parts), 1))
+            yield pa.record_batch({"bucket": pa.array(bucket[edges[:-1]]), "packed": pa.array(packed, pa.binary())})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The counts of all sequences in one bucket, which have one size."""
-        size, parts = 0, []
+        """The counts of all sequences in one bucket."""
+        found: dict[int, list[np.ndarray]] = {size: [] for size in range(2, DEPTH + 2)}
         for batch in batches:
-            size = batch.column("bucket")[0].as_py() % (DEPTH + 2)
             for packed in batch.column("packed").to_pylist():
-                words, number, n = pickle.loads(zlib.decompress(packed))
-                tokens = words[number.T.ravel()]
-                part = chained(tokens, size - 1)
-                parts.append(np.stack([chained(tokens, size)[::size], part[::size], part[1::size], n.astype(np.uint64)]))
-        longs = np.concatenate(parts, axis=1)
-        longs = longs[:, np.argsort(longs[0], kind="stable")]
-        first = np.flatnonzero(np.diff(longs[0], prepend=~longs[0, :1]))
-        n = np.add.reduceat(longs[3], first)
-        columns = dict(zip(("key", "context", "shorter", "n"), [*longs[:3, first[n >= least]], n[n >= least]]))
-        yield pa.record_batch({"size": pa.array(np.full(len(columns["n"]), size, np.int32))} | {name: pa.array(x.view(np.int64)) for name, x in columns.items()})
+                words, number, length, n = pickle.loads(zlib.decompress(packed))
+                tokens = np.zeros((DEPTH + 1, len(length)), np.uint64)
+                tokens[np.arange(DEPTH + 1)[:, None] < length] = words[number]
+                for size, parts in found.items():
+                    chosen = length >= size
+                    row = tokens[:size, chosen].T.ravel()
+                    part = chained(row, size - 1)
+                    parts.append(np.stack([chained(row, size)[::size], part[::size], part[1::size], n[chosen].astype(np.uint64)]))
+        for size, parts in found.items():
+            longs = np.concatenate(parts, axis=1)
+            longs = longs[:, np.argsort(longs[0], kind="stable")]
+            first = np.flatnonzero(np.diff(longs[0], prepend=~longs[0, :1]))
+            n = np.add.reduceat(longs[3], first) if len(first) else longs[3]
+            columns = dict(zip(("key", "context", "shorter", "n"), [*longs[:3, first[n >= least]], n[n >= least]]))
+            yield pa.record_batch({"size": pa.array(np.full(len(columns["n"]), size, np.int32))} | {name: pa.array(x.view(np.int64)) for name, x in columns.items()})
 
     return docs.mapInArrow(pack, "bucket long, packed binary").groupBy("bucket").applyInArrow(add, "size int, key long, context long, shorter long, n long")
 
@@ -182,7 +193,7 @@ def _marks(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 0.5, strength: float = 1.0, frequent: float = 1 / 1_000_000, bits: int = 25
+    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 2.0, strength: float = 1.0, frequent: float = 1 / 1_000_000, bits: int = 25
 ) -> DataFrame:
     """Score each document with a model learned from ``training``.
 

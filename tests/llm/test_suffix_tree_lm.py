@@ -69,7 +69,7 @@ def test_scores_match_a_plain_tree(spark, rows, least, frequent, bits):
     docs = spark.createDataFrame(rows, DOCS).repartition(5)
     plain = PlainTree([text for i, text, *_ in rows if i % 3], least)
     assert {len(context) for context in plain.kept} == {1, 2, 3}
-    found = suffix_tree_lm.score_documents(docs, docs.filter("doc_id % 3 > 0"), least=least, frequent=frequent, bits=bits).collect()
+    found = suffix_tree_lm.score_documents(docs, docs.filter("doc_id % 3 > 0"), least=least, divergence=0.5, frequent=frequent, bits=bits).collect()
     assert len(found) == len(rows)
     for r in found:
         tokens = tokens_of(rows[r.doc_id][1])
