@@ -74,6 +74,11 @@ def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, n
 
 
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as the steps between them, first bytes first, which compresses better."""
+    return np.ascontiguousarray(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T)
+
+
 def token_counts(docs: DataFrame) -> DataFrame:
     """How often (``n``) each token (``key``) occurs in the texts."""
 
@@ -122,7 +127,7 @@ def sequence_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 inside = steps < length[first[a:b]]
                 words, number = np.unique(tokens.keys[np.minimum(first[a:b] + steps, len(tokens.keys) - 1)][inside], return_inverse=True)
-                parts = words, number.astype(np.min_scalar_type(len(words))), length[first[a:b]], n[a:b].astype(np.min_scalar_type(n[a:b].max()))
+                parts = _steps(words), number.astype(np.min_scalar_type(len(words))), length[first[a:b]], n[a:b].astype(np.min_scalar_type(n[a:b].max()))
                 packed.append(zlib.compress(pickle.dumps(parts), 1))
             yield pa.record_batch({"bucket": pa.array(bucket[edges[:-1]]), "packed": pa.array(packed, pa.binary())})
 
@@ -131,7 +136,8 @@ def sequence_counts(docs: DataFrame, least: int, bits: int) -> DataFrame:
         found: dict[int, list[np.ndarray]] = {size: [] for size in range(2, DEPTH + 2)}
         for batch in batches:
             for packed in batch.column("packed").to_pylist():
-                words, number, length, n = pickle.loads(zlib.decompress(packed))
+                steps, number, length, n = pickle.loads(zlib.decompress(packed))
+                words = np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64)
                 tokens = np.zeros((DEPTH + 1, len(length)), np.uint64)
                 tokens[np.arange(DEPTH + 1)[:, None] < length] = words[number]
                 for size, parts in found.items():
@@ -193,7 +199,7 @@ def _marks(keys: DataFrame, bits: int) -> np.ndarray:
 
 
 def score_documents(
-    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 2.0, strength: float = 1.0, frequent: float = 1 / 1_000_000, bits: int = 25
+    docs: DataFrame, training: DataFrame, least: int = 4, divergence: float = 2.0, strength: float = 1.0, frequent: float = 1 / 2_000_000, bits: int = 25
 ) -> DataFrame:
     """Score each document with a model learned from ``training``.
 
@@ -223,7 +229,7 @@ def score_documents(
 
     words = listed(counts.filter(often).select("key", F.log10(base).alias("value")))
     sequences = listed(tree.filter(often).select("key", "value"))
-    shared = spark.sparkContext.broadcast((words, sequences, _marks(tree.filter(~often), bits)))
+    shared = spark.sparkContext.broadcast((words, sequences, _marks(tree.filter(~often), bits + 2)))
 
     def looked_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which keys are in a table, and their values."""
@@ -249,7 +255,7 @@ def score_documents(
                 found, values = looked_up(sequences, runs)
                 gain += np.bincount(owner, values, texts)
                 if length > 1:  # single words that are not frequent are open already
-                    one, other = two_places(runs, bits)
+                    one, other = two_places(runs, bits + 2)
                     left = ~found & marked(marks, one) & marked(marks, other)
                     owners.append(owner[left])
                     keys.append(runs[left])
