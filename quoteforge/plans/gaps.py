@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quoteforge.functions import json as J
 from quoteforge.functions.time import as_of_literal
-from quoteforge.operators import gaps
+from quoteforge.operators import arrivals, audit, backfills, gaps, ingest
 from quoteforge.plans import DEFAULT_AS_OF
 from quoteforge.schemas import HISTORY_ENDPOINT
 from quoteforge.session import configure
@@ -52,6 +54,15 @@ def exact_gap_backfill(spark: SparkSession, folder: str, threshold_seconds: floa
     )
 
 
+def fewest_backfills(spark: SparkSession, folder: str, threshold_seconds: float = gaps.GAP_THRESHOLD_SECONDS) -> DataFrame:
+    """Per asset, the fewest arrived histories that close its long gaps, and the gap time that none can close."""
+    known = ingest.stored_ids(*[_t(spark, folder, name) for name in ("raw_realtime", "raw_historical", "quarantine")])
+    judged = arrivals.judge_history_arrivals(arrivals.history_responses(_t(spark, folder, "response_arrivals"), known))
+    points = audit.event_times(J.as_array(J.parse("usd_prices")))
+    windows = judged.filter("is_valid").select("request_id", "asset", F.array_min(points).alias("window_start"), F.array_max(points).alias("window_end"))
+    return backfills.fewest_backfills(gaps.long_gaps(_t(spark, folder, "silver_prices"), threshold_seconds), windows)
+
+
 # Reference SQL (DuckDB, tables as views under their names).
 SILVER_ROW_COUNT_SQL = """
 SELECT asset, count(*) AS rows FROM silver_prices GROUP BY asset
