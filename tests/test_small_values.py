@@ -110,3 +110,15 @@ def test_recovery_closes_an_outage(spark, scratch):
     assert (first.reason, first.backfill_days, first.requests_loaded, first.requests_rejected) == ("gap", 7, 1, 0)
     after = recovery.recover_until_healthy(lake, landed, "b", NOON).first()
     assert (after.reason, after.rounds) == ("healthy", 1)
+
+
+def plan(df):
+    return df._jdf.queryExecution().optimizedPlan()
+
+
+def test_quotes_do_not_meet_every_point_of_a_busy_asset(spark):
+    stored = history(spark, ([(0, 1), (0, 2), (5, 0)], []), ([(0, 3)], []))
+    quotes = spark.createDataFrame([(i, "coin", NOON + dt.timedelta(seconds=9), '{"coin":{"usd":3,"brl":15}}') for i in range(3)], HISTORY)
+    found = audit.realtime_backfill_divergence(quotes, stored)
+    assert sorted((r.id, r.history_usd) for r in found.collect()) == [(0, 3), (1, 3), (2, 3)]
+    assert "Join" not in plan(found).toString()
