@@ -122,3 +122,12 @@ def test_quotes_do_not_meet_every_point_of_a_busy_asset(spark):
     found = audit.realtime_backfill_divergence(quotes, stored)
     assert sorted((r.id, r.history_usd) for r in found.collect()) == [(0, 3), (1, 3), (2, 3)]
     assert "Join" not in plan(found).toString()
+
+
+def test_only_histories_are_counted_for_the_lineage(spark):
+    made = [("coin", NOON, "raw_realtime", 1, 1), ("coin", NOON, "raw_historical", 2, 3), ("coin", NOON + dt.timedelta(hours=3), "raw_historical", 2, 2)]
+    found = rollups.rollup_lineage(spark.createDataFrame(made, "asset string, price_timestamp timestamp, bronze_table string, usd_id long, brl_id long"))
+    daily = found.filter("granularity = 'daily'").select("bronze_id", "usd_rows", "brl_rows")
+    assert sorted(map(tuple, daily.collect())) == [(1, 1, 1), (2, 2, 1), (3, 0, 1)] and found.count() == 10
+    histories, quotes = (plan(found).children().apply(i).toString() for i in range(2))
+    assert "Aggregate" in histories and "Aggregate" not in quotes
