@@ -131,3 +131,8 @@ def test_only_histories_are_counted_for_the_lineage(spark):
     assert sorted(map(tuple, daily.collect())) == [(1, 1, 1), (2, 2, 1), (3, 0, 1)] and found.count() == 10
     histories, quotes = (plan(found).children().apply(i).toString() for i in range(2))
     assert "Aggregate" in histories and "Aggregate" not in quotes
+
+
+def test_candidates_carry_only_what_decides_and_is_kept(spark):
+    quotes = spark.createDataFrame([(1, "coin", NOON, '{"coin":{"usd":3,"brl":15}}')], HISTORY)
+    assert silver.spot_candidates(quotes).schema["spot"].dataType.names == ["collected_at", "id", "btc_usd", "btc_brl"]
