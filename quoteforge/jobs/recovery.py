@@ -106,7 +106,7 @@ def _plan_days(plan: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def auto_recover(lake: Lake, landed: DataFrame, batch: str, as_of: str | dt.datetime | None = None,
-                 now: dt.datetime | None = None) -> DataFrame:
+                 now: dt.datetime | None = None, repeated: bool = False) -> DataFrame:
     """Plan, load the history the plan asks for, then always rebuild and check.
 
     Returns the plan with, per asset, the history requests loaded and rejected.
@@ -117,7 +117,7 @@ def auto_recover(lake: Lake, landed: DataFrame, batch: str, as_of: str | dt.date
         silver = lake.table("silver_prices")
     plan = lake.write_stage(f"{batch}-plan", gaps.recovery_plan(silver, when))
     staged = load_history(lake, landed, batch, RECOVER_JOB, _plan_days(plan, landed), when, now)
-    rebuild_layers(lake)
+    rebuild_layers(lake, repeated=repeated)
     counts = staged.filter("loaded").groupBy("asset").agg(
         F.count_if("is_valid").alias("requests_loaded"), F.count_if(~F.col("is_valid")).alias("requests_rejected")
     )
@@ -134,7 +134,7 @@ def recover_until_healthy(lake: Lake, landed: DataFrame, batch: str, as_of: str
     round_no = 0
     while True:
         round_no += 1
-        result = auto_recover(lake, landed, f"{batch}-r{round_no}", as_of, now)
+        result = auto_recover(lake, landed, f"{batch}-r{round_no}", as_of, now, repeated=True)
         final = lake.write_stage(f"{batch}-r{round_no}-after", gaps.recovery_plan(lake.table("silver_prices"), when))
         if final.filter("backfill_days is not null").isEmpty() or result.filter("requests_loaded > 0").isEmpty():
             return final.withColumn("rounds", F.lit(round_no))

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from quoteforge.jobs import recovery
+from quoteforge.jobs import layers, recovery
 from quoteforge.operators import audit, checks, ingest, rollups, serving, silver
 from quoteforge.schemas import GRANULARITIES, LANDED, SILVER
 from quoteforge.sources.lake import Lake
@@ -136,3 +136,12 @@ def test_only_histories_are_counted_for_the_lineage(spark):
 def test_candidates_carry_only_what_decides_and_is_kept(spark):
     quotes = spark.createDataFrame([(1, "coin", NOON, '{"coin":{"usd":3,"brl":15}}')], HISTORY)
     assert silver.spot_candidates(quotes).schema["spot"].dataType.names == ["collected_at", "id", "btc_usd", "btc_brl"]
+
+
+def test_refreshes_read_base_prices_without_parsing_them_again(spark, scratch):
+    base = Lake(spark, f"{scratch}/base")
+    base.append("raw_realtime", spark.createDataFrame([(1, NOON, '{"coin":{"usd":3,"brl":15}}', False, "coin")], base.table("raw_realtime").schema), "a")
+    lake = Lake(spark, f"{scratch}/store", base=base.root)
+    layers.rebuild_layers(lake, report=False, repeated=True)
+    assert [r.btc_usd for r in lake.table("silver_prices").collect()] == [3]
+    assert "parse_json" not in plan(layers._base_candidates(lake)).toString()
