@@ -145,3 +145,14 @@ def test_refreshes_read_base_prices_without_parsing_them_again(spark, scratch):
     layers.rebuild_layers(lake, report=False, repeated=True)
     assert [r.btc_usd for r in lake.table("silver_prices").collect()] == [3]
     assert "parse_json" not in plan(layers._base_candidates(lake)).toString()
+
+
+def test_coarser_rollups_share_the_sums_of_the_finest(spark):
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    # The mean of all three is exactly 1.005, which rounds up.
+    prices = ["1.004", "1.004", "1.007"]
+    series = [("a", at + dt.timedelta(hours=h), Decimal(p), None, None, "s", at) for h, p in zip((0, 1, 2), prices)]
+    found = rollups.all_rollups(spark.createDataFrame(series, "asset string, price_timestamp timestamp, btc_usd decimal(24,12), btc_brl decimal(24,12), usd_brl decimal(29,4), source string, collected_at timestamp"))
+    assert {(r.granularity, r.interval_timestamp.hour, r.avg_btc_usd, r.avg_btc_brl, r.records_count) for r in found.collect()} >= {("daily", 0, Decimal("1.01"), None, 3), ("4h", 0, Decimal("1.01"), None, 3)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.rindex("Aggregate")
