@@ -156,3 +156,15 @@ def test_coarser_rollups_share_the_sums_of_the_finest(spark):
     assert {(r.granularity, r.interval_timestamp.hour, r.avg_btc_usd, r.avg_btc_brl, r.records_count) for r in found.collect()} >= {("daily", 0, Decimal("1.01"), None, 3), ("4h", 0, Decimal("1.01"), None, 3)}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate") < plan.rindex("Aggregate")
+
+
+def test_known_prices_alone_are_not_compared_again(spark):
+    at = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    quotes = spark.createDataFrame(
+        [(i, at + dt.timedelta(milliseconds=i), f'{{"a": {{"usd": {i}, "brl": {5 * i}}}}}', False, "a") for i in (1, 2, 1500)],
+        "id long, collected_at timestamp, payload string, processed boolean, asset string",
+    )
+    known = spark.createDataFrame(silver.best_candidates(quotes, None).collect(), silver.best_candidates(quotes, None).schema)
+    built = silver.build_silver(None, None, known)
+    assert sorted(built.collect()) == sorted(silver.build_silver(quotes, None).collect())
+    assert "Aggregate" not in built._jdf.queryExecution().optimizedPlan().toString()
