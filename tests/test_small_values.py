@@ -145,6 +145,7 @@ def test_refreshes_read_base_prices_without_parsing_them_again(spark, scratch):
     layers.rebuild_layers(lake, report=False, repeated=True)
     assert [r.btc_usd for r in lake.table("silver_prices").collect()] == [3]
     assert "parse_json" not in plan(layers._base_candidates(lake)).toString()
+    assert all("/event_date=2026-03-01/" in file for file in layers._base_candidates(lake).inputFiles())
 
 
 def test_coarser_rollups_share_the_sums_of_the_finest(spark):
