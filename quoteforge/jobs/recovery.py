@@ -6,7 +6,8 @@ recovery plan which assets need history (an empty series: every asset, 15
 days; a recent gap over four hours: that asset, 7 days), loads it, and always
 rebuilds and checks.  ``recover_until_healthy`` repeats that until no asset
 needs history or no landed history can be loaded any more; each productive
-round stores at least one new request, so the loop ends.
+round stores at least one new request, so the loop ends.  Its first round rebuilds everything; the next
+ones rebuild the days that their new histories touch, which gives the same tables.
 
 Histories are fetched by whatever collector lands them; these jobs only read
 what has landed, and the recovery plan tells the collector what to fetch.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from quoteforge.functions import json as J
 from quoteforge.functions.time import as_of_literal, micros
 from quoteforge.jobs.ingest import metrics, new_history, store_history
-from quoteforge.jobs.layers import rebuild_layers
+from quoteforge.jobs.layers import rebuild_layers, refresh_after, run_quality_report
 from quoteforge.jobs.runlog import log_finish, log_start, utc_now
 from quoteforge.operators import gaps, ingest
 from quoteforge.operators.audit import event_times
@@ -106,10 +107,11 @@ def _plan_days(plan: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def auto_recover(lake: Lake, landed: DataFrame, batch: str, as_of: str | dt.datetime | None = None,
-                 now: dt.datetime | None = None, repeated: bool = False) -> DataFrame:
+                 now: dt.datetime | None = None, round_no: int | None = None) -> DataFrame:
     """Plan, load the history the plan asks for, then always rebuild and check.
 
-    Returns the plan with, per asset, the history requests loaded and rejected.
+    ``round_no`` counts repeated recoveries of one store; from the second on, only the days with new
+    histories are rebuilt.  Returns the plan with, per asset, the history requests loaded and rejected.
     """
     when = as_of_literal(as_of if as_of is not None else utc_now())
     silver = lake.read("silver_prices")
@@ -117,7 +119,11 @@ def auto_recover(lake: Lake, landed: DataFrame, batch: str, as_of: str | dt.date
         silver = lake.table("silver_prices")
     plan = lake.write_stage(f"{batch}-plan", gaps.recovery_plan(silver, when))
     staged = load_history(lake, landed, batch, RECOVER_JOB, _plan_days(plan, landed), when, now)
-    rebuild_layers(lake, repeated=repeated)
+    if round_no is None or round_no == 1:
+        rebuild_layers(lake, repeated=round_no is not None)
+    else:
+        refresh_after(lake, None, lake.read_batch("raw_historical", f"{batch}-{RECOVER_JOB}"), f"{batch}-refresh")
+        run_quality_report(lake)
     counts = staged.filter("loaded").groupBy("asset").agg(
         F.count_if("is_valid").alias("requests_loaded"), F.count_if(~F.col("is_valid")).alias("requests_rejected")
     )
@@ -134,7 +140,7 @@ def recover_until_healthy(lake: Lake, landed: DataFrame, batch: str, as_of: str
     round_no = 0
     while True:
         round_no += 1
-        result = auto_recover(lake, landed, f"{batch}-r{round_no}", as_of, now, repeated=True)
+        result = auto_recover(lake, landed, f"{batch}-r{round_no}", as_of, now, round_no)
         final = lake.write_stage(f"{batch}-r{round_no}-after", gaps.recovery_plan(lake.table("silver_prices"), when))
         if final.filter("backfill_days is not null").isEmpty() or result.filter("requests_loaded > 0").isEmpty():
             return final.withColumn("rounds", F.lit(round_no))

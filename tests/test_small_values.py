@@ -112,6 +112,21 @@ def test_recovery_closes_an_outage(spark, scratch):
     assert (after.reason, after.rounds) == ("healthy", 1)
 
 
+def test_later_recovery_rounds_keep_days_without_new_histories(spark, scratch):
+    lake = Lake(spark, scratch)
+    quotes = [(days, NOON - dt.timedelta(days=days), '{"coin":{"usd":3,"brl":15}}', False, "coin") for days in (6, 5, 0)]
+    lake.append("raw_realtime", spark.createDataFrame(quotes, lake.table("raw_realtime").schema), "a")
+    layers.rebuild_layers(lake)
+    points = json.dumps({"prices": [[MS + 3_600_000 * h, 4] for h in range(-8, 0)]})
+    landed = spark.createDataFrame([(7, "api", "market_chart", "coin", c, 7, NOON, points) for c in ("usd", "brl")], LANDED)
+    after = recovery.recover_until_healthy(lake, landed, "b", NOON).first()
+    # The history closes only a part of the gaps, so a second round finds nothing more to load.
+    assert (after.reason, after.rounds) == ("gap", 2)
+    assert spark.read.parquet(f"{lake.root}/silver_prices.versions/complete").count() == 2
+    built = silver.build_silver(lake.read("raw_realtime"), lake.read("raw_historical"))
+    assert built.count() == 11 and sorted(lake.table("silver_prices").collect()) == sorted(built.collect())
+
+
 def plan(df):
     return df._jdf.queryExecution().optimizedPlan()
 
