@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -63,11 +64,13 @@ class Sequence:
 
 
 def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
-    """Distinct windows with their counts: ``lang``, ``w0``, ``w1`` ... and ``n``."""
+    """Distinct windows with their counts: ``lang``, ``w0``, ``w1`` ... and ``n``.
+
+    A window is shuffled as one text, which takes less space than a column for each word.  Words have no spaces inside.
+    """
     frequent = frequent_sequences(docs, Sequence, least, bits, [1, 2])
     frequent += frequent_sequences(docs, Sequence, least, bits, list(range(3, longest + 1)), frequent[1]) if longest > 2 else []
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    names = [f"w{i}" for i in range(longest)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, size=4 << 20):
@@ -84,10 +87,12 @@ def _windows(docs: DataFrame, longest: int, least: int, bits: int) -> DataFrame:
                 _, first, code, n = np.unique(code * (none + 1) + column, return_index=True, return_inverse=True, return_counts=True)
             distinct = pa.concat_arrays([distinct.cast(pa.string()), pa.array([""])])
             language = batch.column("lang").take(pa.array(words.words.text_of[first]))
-            yield pa.record_batch({"lang": language} | {name: distinct.take(pa.array(column[first])) for name, column in zip(names, columns)} | {"n": pa.array(n)})
+            window = pc.binary_join_element_wise(*[distinct.take(pa.array(column[first])) for column in columns], " ")
+            yield pa.record_batch({"lang": language, "window": window, "n": pa.array(n)})
 
-    schema = ", ".join(["lang string", *[f"{name} string" for name in names], "n long"])
-    return docs.mapInArrow(cut, schema).groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    counted = docs.mapInArrow(cut, "lang string, window string, n long").groupBy("lang", "window").agg(F.sum("n").alias("n"))
+    words = counted.select("lang", F.split("window", " ").alias("words"), "n")
+    return words.select("lang", *[F.col("words")[i].alias(f"w{i}") for i in range(longest)], "n")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30, bits: int = 25) -> DataFrame:

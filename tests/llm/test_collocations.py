@@ -53,3 +53,12 @@ def test_only_the_best_are_listed(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     assert set(map(tuple, collocations.collocations(docs, least=5, top=3, bits=16).collect())) == plain_collocations(rows, 5, 3)
     assert collocations.collocations(docs.filter("false"), bits=16).collect() == []
+
+
+def test_a_window_is_shuffled_as_one_text(spark, rows):
+    texts = spark.createDataFrame(rows, DOCS).select("lang", "text").fillna("und", ["lang"])
+    windows = collocations._windows(texts, 4, 30, 16)
+    assert windows.columns == ["lang", "w0", "w1", "w2", "w3", "n"]
+    plan = windows._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(line for line in plan.splitlines() if "Aggregate" in line)
+    assert grouped.split("]")[0].count("#") == 2
