@@ -16,7 +16,16 @@ def stored(frame: DataFrame) -> DataFrame:
     """
     path = scratch_root(frame.sparkSession, "llm")
     frame.write.parquet(path)
-    return frame.sparkSession.read.parquet(path)
+    made = frame.sparkSession.read.parquet(path)
+    made._stored_at = path
+    return made
+
+
+def discard(table: DataFrame) -> None:
+    """Remove the folder that ``stored`` made for this table, once nothing reads it any more."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(table._stored_at)
+    path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
 
 def carried(docs: DataFrame) -> DataFrame:

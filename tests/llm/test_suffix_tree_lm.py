@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from quoteforge.llm import suffix_tree_lm
@@ -89,3 +91,19 @@ def test_without_texts_or_training(spark, rows):
     docs = spark.createDataFrame(rows, DOCS)
     assert {r.score for r in suffix_tree_lm.score_documents(docs, docs.filter("false"), bits=11).collect()} == {0.0}
     assert suffix_tree_lm.score_documents(docs.filter("false"), docs, bits=11).collect() == []
+
+
+def test_packed_sequences_are_short_and_come_back_whole():
+    draw = np.random.default_rng(3)
+    vocabulary = draw.integers(1, 2**63, 3000, np.uint64)
+    keys = vocabulary[np.minimum(draw.zipf(1.3, 40_000), 3000) - 1]
+    listed = vocabulary[:2900].view(np.int64)
+    words = suffix_tree_lm.FrequentWords(pa.table({"key": listed, "n": np.arange(2900, 0, -1), "value": np.zeros(2900)}))
+    first, length = np.arange(len(keys) - 3), draw.integers(2, 5, len(keys) - 3).astype(np.uint8)
+    size = 0
+    for _, chosen, parts in words.pack(keys, words.number(keys), first, length, 4):
+        size += len(suffix_tree_lm._pressed(parts))
+        tokens = words.unpack(*parts)
+        for at, column in zip(chosen.tolist(), tokens.T.tolist()):
+            assert column[: length[at]] == keys[at : at + length[at]].tolist() and not any(column[length[at] :])
+    assert size < 8 * len(first)  # less than one key for each sequence
