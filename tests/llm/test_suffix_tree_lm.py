@@ -105,5 +105,6 @@ def test_packed_sequences_are_short_and_come_back_whole():
         size += len(suffix_tree_lm._pressed(parts))
         tokens = words.unpack(*parts)
         for at, column in zip(chosen.tolist(), tokens.T.tolist()):
-            assert column[: length[at]] == keys[at : at + length[at]].tolist() and not any(column[length[at] :])
+            size_of = int(length[at])
+            assert column[:size_of] == keys[at : at + size_of].tolist() and not any(column[size_of:])
     assert size < 8 * len(first)  # less than one key for each sequence
